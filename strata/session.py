@@ -54,3 +54,11 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared work folder for one run of a job."""
     return f"{work_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def new_run_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A new namespace for one run of a job, with its folder under the shared work folder."""
+    folder = new_run_dir(spark, label)
+    name = f"{label}_{folder.rsplit('-', 1)[1]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{folder}/tables'")
+    return name, folder
