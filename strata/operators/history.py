@@ -3,20 +3,21 @@ version or a time, restore, retention and compaction.
 
 Layout under the table's root folder (``_history`` is hidden from plain Parquet readers):
 
-* ``_history/audit``  one row per version: when, what operation, where its files are, the
-  schema after it, and the rows it added and removed.
+* ``_history/audit/<version>.json``  one small record per version: when, what operation,
+  where its files are, the schema after it, and the rows it added and removed. It is created
+  only if absent, so two writers cannot both commit the same version number.
 * ``_history/data/<version>-<id>``  the version's files. A *base* version (create, convert,
   restore, optimize) holds the full rows. Any other version holds only its net change: the
   distinct rows it added or removed with a signed multiplicity ``_n``, so an update is one
   removal plus one addition and duplicate rows need no key.
-* ``_history/expiry``  one row per expiry: the version that became the oldest readable one
-  and the full copy of it that serves as its base.
+* ``_history/expiry/<version>.json``  one record per expiry: the version that became the
+  oldest readable one and the full copy of it that serves as its base.
 
 Reading version ``v`` takes the latest base at or before ``v`` and the net changes after it,
 sums ``_n`` per distinct row and repeats each row that many times. Only that sum shuffles;
-the audit, a few rows per version, is the only thing read on the driver. Files are written
-first and the audit row last, so a failed commit leaves no visible version; a retried commit
-writes a fresh folder and never touches earlier files.
+the records, a few hundred bytes per version, are the only thing read on the driver. Files
+are written first and the record last, so a failed commit leaves no visible version; a
+retried commit writes a fresh folder and never touches earlier files.
 """
 
 from __future__ import annotations
@@ -28,14 +29,8 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-AUDIT_DDL = (
-    "version BIGINT, committed_at TIMESTAMP, committed_us BIGINT, operation STRING, "
-    "is_base BOOLEAN, data_path STRING, schema_json STRING, rows_added BIGINT, "
-    "rows_removed BIGINT, row_count BIGINT, tag STRING"
-)
-EXPIRY_DDL = "base_version BIGINT, base_path STRING, expired_at TIMESTAMP"
+from pyspark.sql.types import LongType, StructType
+
 COUNT = "_n"
 MIN_RETENTION_HOURS = 168
 
@@ -99,15 +94,14 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.meta = f"{self.root}/_history"
+        self._audit_cache: list[dict] | None = None
+        self._expiry_cache: list[dict] | None = None
 
     # ------------------------------------------------------------ creation
 
     @classmethod
     def exists(cls, spark: SparkSession, root: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_history/audit")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        return bool(cls(spark, root).entries())
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, df: DataFrame, operation: str = "CREATE",
@@ -132,21 +126,53 @@ class VersionedTable:
 
     # ------------------------------------------------------------ metadata
 
-    def entries(self) -> list[dict]:
-        """The audit, one dict per version in version order (a few rows per version)."""
-        rows = self.spark.read.schema(AUDIT_DDL).parquet(f"{self.meta}/audit").collect()
-        out = sorted((r.asDict() for r in rows), key=lambda e: e["version"])
-        return out
+    def _fs(self, p: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def _expiries(self) -> list[dict]:
-        if not self._path_exists(f"{self.meta}/expiry"):
+    def _read_records(self, folder: str) -> list[dict]:
+        fs, path = self._fs(folder)
+        if not fs.exists(path):
             return []
-        return [r.asDict() for r in self.spark.read.schema(EXPIRY_DDL).parquet(f"{self.meta}/expiry").collect()]
+        io = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+        out = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if name.endswith(".json") and not name.startswith((".", "_")):
+                stream = fs.open(st.getPath())
+                try:
+                    out.append(json.loads(io.toString(stream, "UTF-8")))
+                finally:
+                    stream.close()
+        return out
 
-    def _path_exists(self, p: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    def _write_record(self, folder: str, version: int, record: dict) -> None:
+        fs, path = self._fs(f"{folder}/{version:020d}.json")
+        stream = fs.create(path, False)
+        try:
+            stream.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            stream.close()
+
+    def entries(self) -> list[dict]:
+        """The audit, one dict per version in version order (a few hundred bytes each).
+
+        Read once per object and kept current by this object's own commits; call
+        ``refresh`` to see commits made elsewhere.
+        """
+        if self._audit_cache is None:
+            self._audit_cache = sorted(self._read_records(f"{self.meta}/audit"), key=lambda e: e["version"])
+        return list(self._audit_cache)
+
+    def refresh(self) -> None:
+        self._audit_cache = None
+        self._expiry_cache = None
+
+    def _expiries(self) -> list[dict]:
+        if self._expiry_cache is None:
+            self._expiry_cache = self._read_records(f"{self.meta}/expiry")
+        return list(self._expiry_cache)
 
     def current_version(self) -> int:
         return self.entries()[-1]["version"]
@@ -196,10 +222,10 @@ class VersionedTable:
         version = self.current_version() if version is None else version
         schema, base_path, later = self._plan(version)
         cols = [f.name for f in schema.fields]
-        base = _aligned(self.spark.read.parquet(base_path), schema)
+        base = self.spark.read.schema(schema).parquet(base_path)
         parts = signed(base, 1)
         if later:
-            with_n = StructType(list(schema.fields)).add(COUNT, "bigint")
+            with_n = StructType(list(schema.fields)).add(COUNT, LongType())
             changes = self.spark.read.schema(with_n).parquet(*[e["data_path"] for e in later])
             parts = parts.unionByName(changes)
         if keys is not None:
@@ -226,12 +252,20 @@ class VersionedTable:
             raise VersionError(f"no version was committed at or before {ts}")
         return max(ok)
 
+    def _audit_frame(self) -> DataFrame:
+        rows = [
+            (e["version"], e["committed_us"], e["operation"], e["rows_added"], e["rows_removed"], e["row_count"])
+            for e in self.entries()
+        ]
+        df = self.spark.createDataFrame(
+            rows, "version BIGINT, committed_us BIGINT, operation STRING, rows_added BIGINT, "
+                  "rows_removed BIGINT, row_count BIGINT")
+        return df.withColumn("committed_at", F.timestamp_micros("committed_us"))
+
     def history(self) -> DataFrame:
         """One row per version: time, operation, rows added and removed, and row count."""
-        return (
-            self.spark.read.schema(AUDIT_DDL).parquet(f"{self.meta}/audit")
-            .select("version", "committed_at", "operation", "rows_added", "rows_removed", "row_count")
-        )
+        return self._audit_frame().select(
+            "version", "committed_at", "operation", "rows_added", "rows_removed", "row_count")
 
     def version_changes(self, version: int) -> DataFrame:
         """Rows version ``version`` added and removed against the one before, as ``_change``."""
@@ -240,7 +274,7 @@ class VersionedTable:
         schema = StructType.fromJson(json.loads(e["schema_json"]))
         cols = [f.name for f in schema.fields]
         if not e["is_base"]:
-            with_n = StructType(list(schema.fields)).add(COUNT, "bigint")
+            with_n = StructType(list(schema.fields)).add(COUNT, LongType())
             diff = self.spark.read.schema(with_n).parquet(e["data_path"])
         elif version == 0:
             diff = signed(self.read(0), 1)
@@ -263,9 +297,13 @@ class VersionedTable:
     def _append_audit(self, version, operation, committed_at, is_base, path, schema, added, removed,
                       row_count, tag) -> None:
         when = _utc(committed_at or _now())
-        row = (version, when, _micros(when), operation, is_base, path, schema.json(), added, removed,
-               row_count, tag)
-        self.spark.createDataFrame([row], AUDIT_DDL).coalesce(1).write.mode("append").parquet(f"{self.meta}/audit")
+        record = {
+            "version": version, "committed_us": _micros(when), "operation": operation,
+            "is_base": is_base, "data_path": path, "schema_json": schema.json(),
+            "rows_added": added, "rows_removed": removed, "row_count": row_count, "tag": tag,
+        }
+        self._write_record(f"{self.meta}/audit", version, record)
+        self.refresh()
 
     @staticmethod
     def _diff(new: DataFrame, old: DataFrame, schema: StructType) -> DataFrame:
@@ -376,7 +414,7 @@ class VersionedTable:
         """Versions an expiry would make unreadable, with their commit times; changes nothing."""
         keep, _ = self.retention_cutoff(retention_hours, now)
         floor = self.oldest_readable()
-        audit = self.spark.read.schema(AUDIT_DDL).parquet(f"{self.meta}/audit")
+        audit = self._audit_frame()
         keep = -1 if keep is None else keep
         return audit.where((F.col("version") < keep) & (F.col("version") >= floor)).select("version", "committed_at")
 
@@ -401,8 +439,9 @@ class VersionedTable:
         else:
             path = f"{self.meta}/data/{keep:08d}-base-{uuid.uuid4().hex[:12]}"
             self.read(keep).write.mode("errorifexists").parquet(path)
-        row = (keep, path, _utc(now or _now()))
-        self.spark.createDataFrame([row], EXPIRY_DDL).coalesce(1).write.mode("append").parquet(f"{self.meta}/expiry")
+        record = {"base_version": keep, "base_path": path, "expired_us": _micros(now or _now())}
+        self._write_record(f"{self.meta}/expiry", keep, record)
+        self.refresh()
         return keep
 
     def readable(self, version: int) -> bool:
