@@ -8,6 +8,8 @@ it has not processed yet, so reruns with nothing new add nothing.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -107,9 +109,28 @@ def stream_dedup(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(columns) if columns else df.dropDuplicates()
 
 
-def drain(query: StreamingQuery) -> None:
-    """Process everything landed so far, then stop a query started with a running trigger."""
-    query.processAllAvailable()
+def _batch_started(progress) -> datetime:
+    return datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00"))
+
+
+def drain(query: StreamingQuery, landed_by: datetime | None = None, poll_seconds: float = 0.2) -> None:
+    """Process everything landed so far, then stop a query started with a running trigger.
+
+    With ``landed_by``, the time by which every file to process had landed, the query is
+    stopped as soon as a micro-batch that started at or after it has finished: that batch
+    read every file landed before it. A processing-time query thus stops without waiting for
+    its next interval. Without it, ``processAllAvailable`` decides.
+    """
+    if landed_by is None:
+        query.processAllAvailable()
+    else:
+        while query.isActive:
+            if query.exception():
+                raise query.exception()
+            p = query.lastProgress
+            if p and not query.status.get("isTriggerActive") and _batch_started(p) >= landed_by:
+                break
+            query.awaitTermination(poll_seconds)
     query.stop()
     if query.exception():
         raise query.exception()
