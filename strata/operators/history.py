@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from strata.sources.records import read_records, write_record
+
 COUNT = "_n"
 MIN_RETENTION_HOURS = 168
 
@@ -126,35 +128,6 @@ class VersionedTable:
 
     # ------------------------------------------------------------ metadata
 
-    def _fs(self, p: str):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
-    def _read_records(self, folder: str) -> list[dict]:
-        fs, path = self._fs(folder)
-        if not fs.exists(path):
-            return []
-        io = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.endswith(".json") and not name.startswith((".", "_")):
-                stream = fs.open(st.getPath())
-                try:
-                    out.append(json.loads(io.toString(stream, "UTF-8")))
-                finally:
-                    stream.close()
-        return out
-
-    def _write_record(self, folder: str, version: int, record: dict) -> None:
-        fs, path = self._fs(f"{folder}/{version:020d}.json")
-        stream = fs.create(path, False)
-        try:
-            stream.write(bytearray(json.dumps(record).encode("utf-8")))
-        finally:
-            stream.close()
-
     def entries(self) -> list[dict]:
         """The audit, one dict per version in version order (a few hundred bytes each).
 
@@ -162,7 +135,7 @@ class VersionedTable:
         ``refresh`` to see commits made elsewhere.
         """
         if self._audit_cache is None:
-            self._audit_cache = sorted(self._read_records(f"{self.meta}/audit"), key=lambda e: e["version"])
+            self._audit_cache = sorted(read_records(self.spark, f"{self.meta}/audit"), key=lambda e: e["version"])
         return list(self._audit_cache)
 
     def refresh(self) -> None:
@@ -171,7 +144,7 @@ class VersionedTable:
 
     def _expiries(self) -> list[dict]:
         if self._expiry_cache is None:
-            self._expiry_cache = self._read_records(f"{self.meta}/expiry")
+            self._expiry_cache = read_records(self.spark, f"{self.meta}/expiry")
         return list(self._expiry_cache)
 
     def current_version(self) -> int:
@@ -302,7 +275,7 @@ class VersionedTable:
             "is_base": is_base, "data_path": path, "schema_json": schema.json(),
             "rows_added": added, "rows_removed": removed, "row_count": row_count, "tag": tag,
         }
-        self._write_record(f"{self.meta}/audit", version, record)
+        write_record(self.spark, f"{self.meta}/audit", version, record)
         self.refresh()
 
     @staticmethod
@@ -440,7 +413,7 @@ class VersionedTable:
             path = f"{self.meta}/data/{keep:08d}-base-{uuid.uuid4().hex[:12]}"
             self.read(keep).write.mode("errorifexists").parquet(path)
         record = {"base_version": keep, "base_path": path, "expired_us": _micros(now or _now())}
-        self._write_record(f"{self.meta}/expiry", keep, record)
+        write_record(self.spark, f"{self.meta}/expiry", keep, record)
         self.refresh()
         return keep
 
