@@ -254,7 +254,7 @@ class VersionedTable:
         else:
             diff = self._diff(self.read(version), self.read(version - 1), schema)
         change = F.when(F.col(COUNT) > 0, F.lit("added")).otherwise(F.lit("removed"))
-        return expand(diff.withColumn(COUNT, F.abs(COUNT)).withColumn("_change", change), cols + ["_change"])
+        return expand(diff.withColumn("_change", change).withColumn(COUNT, F.abs(COUNT)), cols + ["_change"])
 
     def data_files(self, version: int | None = None) -> list[str]:
         """Folders holding the files a read of ``version`` scans."""

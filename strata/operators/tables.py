@@ -74,7 +74,7 @@ def reset_layer(spark: SparkSession, namespace: str, location: str) -> DataFrame
     """
     spark.sql(f"DROP DATABASE IF EXISTS {_q(namespace)} CASCADE")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(namespace)} LOCATION '{location}'")
-    n = len(spark.catalog.listTables(namespace))
+    n = sum(1 for t in spark.catalog.listTables(namespace) if not t.isTemporary)
     return spark.createDataFrame([(namespace, n)], "namespace STRING, table_count BIGINT")
 
 

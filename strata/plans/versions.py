@@ -107,6 +107,15 @@ def version_changes(spark: SparkSession, data_dir: str, version: int = 7) -> Dat
     return replayed_employment(spark, data_dir).version_changes(version)
 
 
+VERSION_CHANGES_SQL = f"""
+WITH v7 AS ({replay_sql(7, with_salary=True)}),
+     v6 AS ({replay_sql(6, with_salary=True)})
+SELECT *, 'added' AS _change FROM (SELECT * FROM v7 EXCEPT ALL SELECT * FROM v6)
+UNION ALL
+SELECT *, 'removed' AS _change FROM (SELECT * FROM v6 EXCEPT ALL SELECT * FROM v7)
+"""
+
+
 def read_version(spark: SparkSession, data_dir: str, version: int = 6) -> DataFrame:
     """The replayed table as it was at a version number."""
     return replayed_employment(spark, data_dir).read(version)
