@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.operators.history import COUNT, VersionedTable, net_counts, signed
+from strata.operators.history import COUNT, VersionedTable, net_counts
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -35,8 +35,12 @@ def quarantined_changes(changes: DataFrame, key: str, id_col: str = "change_id",
     return changes.select(id_col, batch_col, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def valid_changes_flag(key: str):
+    return F.coalesce(normalized_action().isin(UPSERT, DELETE) & F.col(key).isNotNull(), F.lit(False))
+
+
 def valid_changes(changes: DataFrame, key: str) -> DataFrame:
-    return changes.where(normalized_action().isin(UPSERT, DELETE) & F.col(key).isNotNull())
+    return changes.where(valid_changes_flag(key))
 
 
 def winning_changes(batch: DataFrame, key: str, columns: list[str], id_col: str = "change_id") -> DataFrame:
@@ -46,9 +50,19 @@ def winning_changes(batch: DataFrame, key: str, columns: list[str], id_col: str
     return win.select(key, "_w.*")
 
 
+def carried_columns(batch: DataFrame, key: str, columns: list[str]) -> set[str]:
+    """Which of ``columns`` some valid upsert of ``batch`` carries a value in."""
+    if not columns:
+        return set()
+    ups = valid_changes(batch, key).where(normalized_action() == UPSERT)
+    row = ups.agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in columns]).collect()[0]
+    return {c for c in columns if row[c]}
+
+
 def apply_batch(table: VersionedTable, batch: DataFrame, key: str, payload_columns: list[str],
                 operation: str = "MERGE", committed_at=None, tag: str | None = None,
-                evolve_columns: list[str] = (), id_col: str = "change_id") -> int:
+                evolve_columns: list[str] = (), id_col: str = "change_id",
+                evolve_now: set[str] | None = None) -> int:
     """Apply one batch of changes to ``table`` as one new version.
 
     An upsert gives every current row with its key the change's values, or inserts one row
@@ -57,11 +71,9 @@ def apply_batch(table: VersionedTable, batch: DataFrame, key: str, payload_colum
     """
     schema = table.schema_of()
     have = {f.name.lower() for f in schema.fields}
-    ups = valid_changes(batch, key).where(normalized_action() == UPSERT)
-    new_fields = []
-    for c in evolve_columns:
-        if c.lower() not in have and ups.where(F.col(c).isNotNull()).limit(1).count() > 0:
-            new_fields.append(batch.schema[c])
+    if evolve_now is None:
+        evolve_now = carried_columns(batch, key, evolve_columns)
+    new_fields = [batch.schema[c] for c in evolve_columns if c.lower() not in have and c in evolve_now]
     if new_fields:
         schema = StructType(list(schema.fields) + new_fields)
     cols = [f.name for f in schema.fields]
@@ -91,14 +103,23 @@ def replay_batches(table: VersionedTable, changes: DataFrame, key: str, payload_
     The batch list (number and commit time) is the only thing collected to the driver.
     """
     done = table.applied_tags()
-    batches = changes.groupBy(batch_col).agg(F.min(time_col).alias("t")).orderBy(batch_col).collect()
+    batches = (
+        changes.select(batch_col, time_col, *[
+            (valid_changes_flag(key) & (normalized_action() == UPSERT) & F.col(c).isNotNull()).alias(f"_v{i}")
+            for i, c in enumerate(evolve_columns)])
+        .groupBy(batch_col)
+        .agg(F.min(time_col).alias("t"), *[F.max(f"_v{i}").alias(f"_carries_{i}") for i in range(len(evolve_columns))])
+        .orderBy(batch_col).collect()
+    )
     versions = []
     for b in batches:
         tag = f"{batch_col}={b[0]}"
         if tag in done:
             continue
         batch = changes.where(F.col(batch_col) == b[0])
-        versions.append(apply_batch(table, batch, key, payload_columns, "MERGE", b["t"], tag, evolve_columns))
+        now = {c for i, c in enumerate(evolve_columns) if b[f"_carries_{i}"]}
+        versions.append(apply_batch(table, batch, key, payload_columns, "MERGE", b["t"], tag, evolve_columns,
+                                    evolve_now=now))
     return versions
 
 
@@ -109,7 +130,3 @@ def upsert_source(changes: DataFrame, key: str, columns: list[str], id_col: str
     keyed = winning_changes(ups, key, columns, id_col).select(*columns)
     null_keys = ups.where(F.col(key).isNull()).select(*columns)
     return keyed.unionByName(null_keys)
-
-
-__all__ = ["apply_batch", "quarantined_changes", "replay_batches", "signed", "upsert_source",
-           "valid_changes", "winning_changes"]

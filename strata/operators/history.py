@@ -27,7 +27,7 @@ import math
 import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -284,33 +284,39 @@ class VersionedTable:
         both = signed(_aligned(new, schema), 1).unionByName(signed(_aligned(old, schema), -1))
         return net_counts(both, cols)
 
-    def _commit_base(self, df, version, operation, committed_at, tag, added, removed, files: int | None = None,
-                     previous_rows: int = 0):
+    def _commit_base(self, df, version, operation, committed_at, tag, added, removed, files: int | None = None):
         path = self._new_path(version)
         out = df.repartition(files) if files else df
-        out.write.mode("errorifexists").parquet(path)
-        n = self.spark.read.parquet(path).count()
+        seen = Observation(f"base_{uuid.uuid4().hex[:8]}")
+        out.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+        n = int(seen.get["n"])
         added = n if added is None else added
         self._append_audit(version, operation, committed_at, True, path, df.schema, added, removed, n, tag)
         return version
 
     def commit_change(self, diff: DataFrame, operation: str, schema: StructType | None = None,
                       committed_at: datetime | None = None, tag: str | None = None) -> int:
-        """Commit a net change: rows with a signed multiplicity ``_n`` over ``schema``."""
+        """Commit a net change: rows with a signed multiplicity ``_n`` over ``schema``.
+
+        The rows added and removed are counted while the files are written (observed
+        metrics), so committing costs one pass over the change.
+        """
         entries = self.entries()
         last = entries[-1]
         version = last["version"] + 1
         schema = schema or StructType.fromJson(json.loads(last["schema_json"]))
         cols = [f.name for f in schema.fields]
         path = self._new_path(version)
-        diff.select(*cols, F.col(COUNT).cast("bigint").alias(COUNT)).write.mode("errorifexists").parquet(path)
-        stats = (
-            self.spark.read.parquet(path)
-            .agg(F.sum(F.when(F.col(COUNT) > 0, F.col(COUNT)).otherwise(0)).alias("a"),
-                 F.sum(F.when(F.col(COUNT) < 0, -F.col(COUNT)).otherwise(0)).alias("r"))
-            .collect()[0]
+        seen = Observation(f"change_{uuid.uuid4().hex[:8]}")
+        n = F.col(COUNT)
+        (
+            diff.select(*cols, n.cast("bigint").alias(COUNT))
+            .observe(seen, F.sum(F.when(n > 0, n).otherwise(0)).alias("a"),
+                     F.sum(F.when(n < 0, -n).otherwise(0)).alias("r"))
+            .write.mode("errorifexists").parquet(path)
         )
-        added, removed = int(stats["a"] or 0), int(stats["r"] or 0)
+        stats = seen.get
+        added, removed = int(stats.get("a") or 0), int(stats.get("r") or 0)
         self._append_audit(version, operation, committed_at, False, path, schema, added, removed,
                            last["row_count"] + added - removed, tag)
         return version
