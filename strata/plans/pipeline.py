@@ -49,6 +49,10 @@ class Environment:
     root: str
     traffic_landing: str
     roads_landing: str
+    # Bound on files per bronze micro-batch for large backlogs. Micro-batch boundaries are
+    # part of silver traffic's meaning (a row repeated in a later micro-batch stays), so
+    # the default takes every waiting file in one micro-batch.
+    max_files_per_trigger: int | None = None
 
     def table(self, layer: str, name: str) -> str:
         return f"{self.env}_{layer}.{name}"
@@ -70,13 +74,14 @@ def _append(spark: SparkSession, e: Environment, df: DataFrame, layer: str, name
 
 def bronze_traffic(spark: SparkSession, e: Environment, clock: datetime | None = None):
     """Landed traffic CSV files -> bronze raw_traffic, 24 columns by position + Extract_Time."""
-    rows = stream_csv(spark, e.traffic_landing, TRAFFIC_FEED_DDL)
+    rows = stream_csv(spark, e.traffic_landing, TRAFFIC_FEED_DDL, e.max_files_per_trigger)
     return _append(spark, e, audit_timestamp(rows, "Extract_Time", clock), "bronze", "raw_traffic")
 
 
 def bronze_roads(spark: SparkSession, e: Environment):
     """Landed road CSV files -> bronze raw_roads, 8 columns by position, no timestamp."""
-    return _append(spark, e, stream_csv(spark, e.roads_landing, ROAD_FEED_DDL), "bronze", "raw_roads")
+    rows = stream_csv(spark, e.roads_landing, ROAD_FEED_DDL, e.max_files_per_trigger)
+    return _append(spark, e, rows, "bronze", "raw_roads")
 
 
 def silver_traffic_stage(spark: SparkSession, e: Environment, clock: datetime | None = None):
