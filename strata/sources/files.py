@@ -81,10 +81,10 @@ def file_inventory(df: DataFrame) -> DataFrame:
     )
 
 
-def table_path(spark: SparkSession, sf_dir: str, name: str) -> str:
-    return f"{sf_dir.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A given table of the data folder, by name."""
-    return spark.read.parquet(table_path(spark, sf_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name))
