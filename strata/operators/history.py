@@ -61,9 +61,31 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+# Rows repeated more often than this are cut into chunks of at most this many copies, and
+# the chunks are spread over tasks before they are repeated, so one very frequent row does
+# not make one task write a large share of the output.
+CHUNK = 1_000_000
+
+
 def expand(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Repeat each row ``_n`` times (``_n`` > 0); a generator, so no shuffle."""
-    return df.select(*cols, F.explode(F.sequence(F.lit(1), F.col(COUNT).cast("int"))).alias("_copy")).select(*cols)
+    """Repeat each row ``_n`` times (``_n`` > 0).
+
+    Rows with up to ``CHUNK`` copies are repeated in place by a generator (no shuffle).
+    Rarer hot rows are first split into chunks, which an exchange hashed on the row and its
+    chunk number spreads over tasks; that exchange only carries the few rows above the
+    threshold, and being deterministic it gives the same rows when a task is retried.
+    """
+    n = F.col(COUNT)
+    small = df.where(n <= CHUNK).select(*cols, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_copy"))
+    chunks = F.sequence(F.lit(0), ((n - 1) / CHUNK).cast("long"))
+    big = (
+        df.where(n > CHUNK)
+        .select(*cols, n, F.explode(chunks).alias("_chunk"))
+        .repartition("_chunk", *cols)
+        .select(*cols, F.explode(F.sequence(
+            F.lit(1), F.least(F.lit(CHUNK), n - F.col("_chunk") * CHUNK).cast("int"))).alias("_copy"))
+    )
+    return small.unionByName(big).select(*cols)
 
 
 def net_counts(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -188,8 +188,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, check_unique: b
     A target row matching several source rows is an error, checked with one aggregation
     over the source keys that the target holds.
 
-    Plan: the target is joined to the distinct non-NULL source keys it needs, so the one
-    shuffle is a full outer join on the key; no row crosses the driver.
+    Plan: target LEFT OUTER JOIN source keeps or replaces every target row, and source
+    LEFT ANTI JOIN the target's keys gives the inserts. Both joins let adaptive execution
+    split a key that holds a large share of the target (a full outer join cannot be split),
+    and no row crosses the driver.
     """
     cols = target.columns
     src = source.select(*[F.col(c) for c in cols])
@@ -202,13 +204,14 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, check_unique: b
         )
         if dup:
             raise DuplicateMatch(f"target rows with {key}={dup[0][0]} match several source rows")
-    t = target.withColumn("_in_target", F.lit(True))
-    s = src.select(*[F.col(c).alias(f"_src_{c}") for c in cols]).withColumn("_in_source", F.lit(True))
-    joined = t.join(s, (F.col(key) == F.col(f"_src_{key}")), "full_outer")
-    take_source = F.col("_in_source").isNotNull()
-    return joined.select(
-        *[F.when(take_source, F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
+    renamed = src.where(F.col(key).isNotNull()).select(
+        *[F.col(c).alias(f"_src_{c}") for c in cols]).withColumn("_in_source", F.lit(True))
+    kept_or_replaced = target.join(renamed, F.col(key) == F.col(f"_src_{key}"), "left").select(
+        *[F.when(F.col("_in_source"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
     )
+    target_keys = target.select(F.col(key).alias("_target_key")).where(F.col("_target_key").isNotNull())
+    inserted = src.join(target_keys, F.col(key) == F.col("_target_key"), "left_anti")
+    return kept_or_replaced.unionByName(inserted)
 
 
 # ---------------------------------------------------------------- appends with schema checks

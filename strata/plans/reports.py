@@ -8,13 +8,12 @@ the tests to check it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from strata.functions.traffic import vehicle_intensity
+from strata.operators.relational import count_rows, filter_by_parameter, limit_rows
 from strata.plans.layers import clean_roads, clean_traffic
-from strata.schemas import ROAD_FEED_COLUMNS, TRAFFIC_FEED_COLUMNS, schema, TRAFFIC_FEED_DDL, ROAD_FEED_DDL
+from strata.schemas import ROAD_FEED_COLUMNS, ROAD_FEED_DDL, TRAFFIC_FEED_COLUMNS, TRAFFIC_FEED_DDL, schema
 from strata.sources.files import load
-from strata.operators.relational import count_rows, filter_by_parameter, limit_rows
-from strata.functions.traffic import vehicle_intensity
 
 
 def _sql_filled(ddl: str) -> str:

@@ -100,3 +100,12 @@ def test_apply_batch_upsert_delete_and_evolution(spark):
     assert bag(table.read()) == Counter({(1, "a2", 11, 5): 2, (9, "new", 9, None): 1, (None, "c", 3, None): 1})
     reasons = {r.change_id: r.reason for r in quarantined_changes(batch, "k").collect()}
     assert reasons == {5: "unknown_action", 6: "null_key"}
+
+
+def test_hot_rows_expand_in_chunks(spark, monkeypatch):
+    from strata.operators import history
+
+    monkeypatch.setattr(history, "CHUNK", 3)
+    counted = spark.createDataFrame([("a", 7), ("b", 3), ("c", 1), ("d", 10)], "k STRING, _n BIGINT")
+    got = Counter(r.k for r in history.expand(counted, ["k"]).collect())
+    assert got == Counter({"a": 7, "b": 3, "c": 1, "d": 10})
