@@ -10,12 +10,13 @@ leaves the table as it was.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
 
 class SchemaMismatch(ValueError):
@@ -254,3 +255,62 @@ def append_rows(df: DataFrame, name: str, merge_schema: bool = False) -> None:
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
     df.select(*out).write.insertInto(name)
     spark.catalog.refreshTable(name)
+
+
+# ---------------------------------------------------------------- typed inserts with a quarantine
+
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_LENGTH = re.compile(r"^(?:var)?char\((\d+)\)$")
+
+
+def declared_length(field) -> int | None:
+    """The VARCHAR(n) or CHAR(n) limit of a table column, from its catalog metadata."""
+    m = _LENGTH.match(field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", ""))
+    return int(m.group(1)) if m else None
+
+
+def misfit_reason(columns: list, target: StructType) -> Column:
+    """Why a row, bound to ``target`` by position, cannot be inserted; NULL when it fits.
+
+    A string longer than its column's declared length in characters, a DATE that is not a
+    valid YYYY-MM-DD date, or a value that does not convert to a numeric column's type.
+    """
+    reason = None
+    for src, f in zip(columns, target.fields):
+        c = F.col(src)
+        limit = declared_length(f)
+        checks = []
+        if limit is not None:
+            checks.append((F.length(c) > limit, f"{f.name} longer than {limit} characters"))
+        if isinstance(f.dataType, DateType):
+            as_text = c.cast("string")
+            bad = c.isNotNull() & (~as_text.rlike(ISO_DATE) | F.try_to_date(as_text, "yyyy-MM-dd").isNull())
+            checks.append((bad, f"{f.name} is not a YYYY-MM-DD date"))
+        elif not isinstance(f.dataType, StringType):
+            checks.append((c.isNotNull() & c.try_cast(f.dataType).isNull(), f"{f.name} does not fit {f.dataType.simpleString()}"))
+        for cond, msg in checks:
+            reason = F.when(cond, F.lit(msg)) if reason is None else reason.when(cond, F.lit(msg))
+    return reason if reason is not None else F.lit(None).cast("string")
+
+
+def insert_values(df: DataFrame, table: str, quarantine: str) -> None:
+    """Append ``df`` to typed ``table`` binding columns by position.
+
+    Rows that break a declared length, the DATE type or a numeric type are written to the
+    ``quarantine`` table with their original values and a ``reason`` instead. Each row is
+    checked once; the two writes read the source twice rather than caching it.
+    """
+    spark = df.sparkSession
+    target = spark.table(table).schema
+    if len(df.columns) != len(target.fields):
+        raise SchemaMismatch(f"{len(df.columns)} columns for the {len(target.fields)} of {table}")
+    checked = df.withColumn("_reason", misfit_reason(df.columns, target))
+    bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    if table_exists(spark, quarantine):
+        append_rows(bad, quarantine)
+    else:
+        save_table(bad, quarantine)
+    good = checked.where(F.col("_reason").isNull())
+    good.select(*[F.col(a).cast(f.dataType).alias(f.name) for a, f in zip(df.columns, target.fields)]).write.insertInto(table)
+    spark.catalog.refreshTable(table)
+

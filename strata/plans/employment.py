@@ -20,6 +20,7 @@ from strata.operators.tables import (
     create_table_as,
     create_typed_table,
     delete_where,
+    insert_values,
     merge_upsert,
     replace_table,
     save_table,
@@ -89,43 +90,12 @@ def employment_create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EMPLOYMENT_CREATE_TABLE_AS_SQL = "SELECT * FROM employment"
 
-# Character limits of the typed employment table's VARCHAR columns.
-TYPED_LIMITS = {"Education_Level": 50, "Industry": 50, "Gender": 10}
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-
-def typed_insert_reason(df: DataFrame):
-    """Why a row cannot enter the typed table, or NULL when it fits."""
-    reason = None
-    for col, limit in TYPED_LIMITS.items():
-        cond = F.length(F.col(col)) > limit
-        msg = F.lit(f"{col} longer than {limit} characters")
-        reason = F.when(cond, msg) if reason is None else reason.when(cond, msg)
-    d = F.col("Date_Inserted")
-    bad_date = d.isNotNull() & (~d.rlike(ISO_DATE) | F.try_to_date(d, "yyyy-MM-dd").isNull())
-    return reason.when(bad_date, F.lit("Date_Inserted is not a YYYY-MM-DD date"))
-
-
-def insert_typed(df: DataFrame, table: str, quarantine: str) -> None:
-    """Append ``df`` by position into typed ``table``; rows that break a length limit or
-    the DATE type go to ``quarantine`` with their original values and a reason."""
-    spark = df.sparkSession
-    target = spark.table(table).schema
-    positional = df.select(*[F.col(a).alias(b.name) for a, b in zip(df.columns, target.fields)])
-    checked = positional.withColumn("_reason", typed_insert_reason(positional))
-    bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    save_table(bad, quarantine, mode="append") if spark.catalog.tableExists(quarantine) else save_table(bad, quarantine)
-    good = checked.where(F.col("_reason").isNull()).drop("_reason")
-    good.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]).write.insertInto(table)
-    spark.catalog.refreshTable(table)
-
-
 def employment_typed_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append employment by position into a typed table, quarantining rows that do not fit."""
     db, folder = new_run_database(spark, "typed")
     name = f"{db}.employment_typed"
     create_typed_table(spark, name, EMPLOYMENT_TYPED_DDL, f"{folder}/employment_typed")
-    insert_typed(load(spark, data_dir, "employment"), name, f"{db}.employment_quarantine")
+    insert_values(load(spark, data_dir, "employment"), name, f"{db}.employment_quarantine")
     return spark.table(name)
 
 

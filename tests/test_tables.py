@@ -101,3 +101,21 @@ def test_write_modes_and_rewrite_in_place(spark):
     aside = rewrite_dataset(spark, folder, lambda d: d.where("k = 2"))
     assert bag(spark.read.parquet(folder)) == Counter({(2, "b", 2): 2})
     assert bag(spark.read.parquet(aside)) == bag(rows)
+
+
+def test_typed_insert_quarantines_misfits(spark):
+    from datetime import date
+
+    from strata.operators.tables import create_typed_table, insert_values
+
+    db, folder = new_run_database(spark, "typed")
+    create_typed_table(spark, f"{db}.t", "name VARCHAR(3), day DATE, n INT", f"{folder}/t")
+    rows = spark.createDataFrame(
+        [("abc", "2021-02-28", "1"), ("abcd", "2021-02-28", "2"), ("ab", "2021-02-30", "3"),
+         ("ab", "28/02/2021", "4"), ("ab", None, "x"), (None, None, None)],
+        "a STRING, b STRING, c STRING")
+    insert_values(rows, f"{db}.t", f"{db}.t_rejected")
+    assert bag(spark.table(f"{db}.t")) == Counter([("abc", date(2021, 2, 28), 1), (None, None, None)])
+    reasons = sorted(r.reason for r in spark.table(f"{db}.t_rejected").collect())
+    assert reasons == ["day is not a YYYY-MM-DD date", "day is not a YYYY-MM-DD date",
+                       "n does not fit int", "name longer than 3 characters"]
