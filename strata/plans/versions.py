@@ -193,7 +193,8 @@ def dml_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty table, insert employment, set PhD rows' industry to Finance, delete
     rank-2 rows: versions 0 to 3."""
     rows = load(spark, data_dir, "employment")
-    table = VersionedTable.create(spark, f"{new_run_dir(spark, 'dml')}/employment", rows.limit(0))
+    empty = spark.createDataFrame([], rows.schema)
+    table = VersionedTable.create(spark, f"{new_run_dir(spark, 'dml')}/employment", empty)
     table.append(rows, "WRITE")
     table.update(F.col("Education_Level") == "PhD", {"Industry": F.lit("Finance")})
     table.delete(F.col("dense_rank") == 2)
@@ -259,7 +260,8 @@ WHERE NOT coalesce(Industry = 'Networking', false) AND NOT coalesce(Education_Le
 def compaction_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three inserts, a delete of rank 2, rank 3 set to 99, then compaction."""
     first = _batch_rows(spark, data_dir, 1)
-    table = VersionedTable.create(spark, f"{new_run_dir(spark, 'compaction')}/employment", first.limit(0))
+    empty = spark.createDataFrame([], first.schema)
+    table = VersionedTable.create(spark, f"{new_run_dir(spark, 'compaction')}/employment", empty)
     for b in range(1, 4):
         table.append(_batch_rows(spark, data_dir, b))
     table.delete(F.col("dense_rank") == 2)

@@ -33,10 +33,12 @@ def rewrite_dataset(spark: SparkSession, path: str, transform: Callable[[DataFra
     staging = f"{path.rstrip('/')}.staging-{token}"
     aside = f"{path.rstrip('/')}.replaced-{token}"
     transform(spark.read.parquet(path)).write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).limit(1).collect()
     fs, src = _fs(spark, path)
     _, old = _fs(spark, aside)
     _, new = _fs(spark, staging)
+    _, marker = _fs(spark, f"{staging}/_SUCCESS")
+    if not fs.exists(marker):
+        raise OSError(f"the staged rows in {staging} were not committed; {path} is unchanged")
     if not fs.rename(src, old):
         raise OSError(f"could not move {path} aside; it is unchanged and the new rows are in {staging}")
     if not fs.rename(new, src):
