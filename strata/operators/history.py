@@ -362,7 +362,7 @@ class VersionedTable:
         counted, schema = self.read_counted()
         cols = [f.name for f in schema.fields]
         pred = F.expr(predicate) if isinstance(predicate, str) else predicate
-        hit = counted.where(F.coalesce(pred, F.lit(False)))
+        hit = counted.where(pred)
         new = update_where(hit.select(*cols, COUNT), predicate, assignments)
         diff = net_counts(new.unionByName(hit.withColumn(COUNT, -F.col(COUNT))), cols)
         return self.commit_change(diff, "UPDATE", schema, committed_at)
@@ -371,7 +371,7 @@ class VersionedTable:
         """Remove rows where ``predicate`` is true; a NULL predicate keeps the row."""
         counted, schema = self.read_counted()
         pred = F.expr(predicate) if isinstance(predicate, str) else predicate
-        hit = counted.where(F.coalesce(pred, F.lit(False)))
+        hit = counted.where(pred)
         return self.commit_change(hit.withColumn(COUNT, -F.col(COUNT)), "DELETE", schema, committed_at)
 
     def restore(self, version: int, committed_at: datetime | None = None) -> int:

@@ -50,7 +50,7 @@ def test_merge_upsert_semantics(spark):
         merge_upsert(target, spark.createDataFrame([(2, "a", 1), (2, "b", 1)], SCHEMA), "k")
 
 
-def test_save_replace_and_schema_checks(spark):
+def test_save_replace_and_schema_rules(spark):
     db, _ = new_run_database(spark, "tables")
     name = f"{db}.t"
     rows = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], SCHEMA)
