@@ -79,7 +79,7 @@ def apply_batch(table: VersionedTable, batch: DataFrame, key: str, payload_colum
     cols = [f.name for f in schema.fields]
     wanted = [c for c in payload_columns if c.lower() in {x.lower() for x in cols}]
     win = winning_changes(batch, key, wanted, id_col).cache()
-    touched, _ = table.read_counted(keys=win, key=key)
+    touched, _ = table.read_counted(keys=win, key=key, net=False)
     touched = touched.select(*[F.col(c) if c in touched.columns else F.lit(None).cast(schema[c].dataType).alias(c)
                                for c in cols], COUNT)
     copies = touched.groupBy(key).agg(F.sum(COUNT).alias("_k"))

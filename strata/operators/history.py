@@ -208,11 +208,13 @@ class VersionedTable:
     # ------------------------------------------------------------ reads
 
     def read_counted(self, version: int | None = None, keys: DataFrame | None = None,
-                     key: str | None = None) -> tuple[DataFrame, StructType]:
+                     key: str | None = None, net: bool = True) -> tuple[DataFrame, StructType]:
         """Distinct rows of a version with their multiplicity ``_n``.
 
         With ``keys``/``key``, only rows whose ``key`` is among ``keys`` are read: the semi
         join runs before the sum, so a change touching few keys reads only those keys' rows.
+        With ``net=False`` the base and change rows come back unsummed, each with its signed
+        ``_n``, for a caller that sums them anyway; that saves one exchange.
         """
         version = self.current_version() if version is None else version
         schema, base_path, later = self._plan(version)
@@ -225,7 +227,7 @@ class VersionedTable:
             parts = parts.unionByName(changes)
         if keys is not None:
             parts = parts.join(keys.select(key).distinct(), key, "left_semi")
-        if not later:
+        if not later or not net:
             return parts, schema
         only_added = all(e["rows_removed"] == 0 for e in later)
         counted = parts if only_added else net_counts(parts, cols)
