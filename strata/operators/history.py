@@ -447,6 +447,19 @@ class VersionedTable:
         self.refresh()
         return keep
 
+    def reclaimable_folders(self) -> list[str]:
+        """Data folders that no readable version needs any more, after an expiry.
+
+        The library never deletes them itself; a storage lifecycle rule or an operator can.
+        An adopted folder (the table's own root) is never listed.
+        """
+        needed = set()
+        for e in self.entries():
+            if self.readable(e["version"]):
+                needed.update(self.data_files(e["version"]))
+        every = {e["data_path"] for e in self.entries()} | {x["base_path"] for x in self._expiries()}
+        return sorted(p for p in every - needed if p.rstrip("/") != self.root)
+
     def readable(self, version: int) -> bool:
         try:
             self._plan(version)

@@ -63,8 +63,11 @@ def test_restore_expire_optimize(spark):
     assert len(table.data_files()) == 1
     with pytest.raises(RetentionTooShort):
         table.expire(0)
+    assert table.reclaimable_folders() == []
     table.expire(0, force=True, now=datetime.now(timezone.utc) + timedelta(seconds=5))
     assert bag(table.read()) == before
+    reclaimable = table.reclaimable_folders()
+    assert len(reclaimable) == 3 and table.data_files()[0] not in reclaimable
     with pytest.raises(VersionError):
         table.read(0)
     with pytest.raises(VersionError):
