@@ -86,14 +86,16 @@ def stream_complete(df: DataFrame, table: str, folder: str, checkpoint: str, tri
     """
     spark = df.sparkSession
 
+    quoted = ".".join(f"`{part}`" for part in table.split("."))
+
     def publish(result: DataFrame, batch_id: int) -> None:
         target = f"{folder.rstrip('/')}/batch-{batch_id:012d}"
         result.write.mode("overwrite").parquet(target)
         if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{target}'")
             spark.catalog.refreshTable(table)
         else:
-            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{target}'")
+            spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{target}'")
 
     w = _writer(df, checkpoint, trigger, interval, query_name)
     return w.outputMode("complete").foreachBatch(publish).start()
