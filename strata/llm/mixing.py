@@ -27,7 +27,7 @@ WEIGHTS = (5, 2, 1)
 #: The most copies of a document, on average over its source.
 MOST = 3
 #: Documents of a block, on average.
-BLOCK = 50_000
+BLOCK = 4000
 SEED = 7
 
 

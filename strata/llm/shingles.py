@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WORDS = 5
 #: Bytes hashed at a time, so that working memory does not follow the size of a batch.
@@ -90,6 +91,16 @@ def _parted(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
     """Each text's set of shingles as a sorted array of different hashes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        done = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + 2 * PIECE)))
+        yield from _sets(texts.slice(first, last - first), words)
+        first = last
+
+
+def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     hashes, bounds = words_of(texts)
     joined = hashes.copy()
     for k in range(1, words):
