@@ -180,12 +180,14 @@ def _compared(same: DataFrame, index: Index, width: int, cosine: float) -> DataF
             at, low, high = int(at[0]), int(low[0]), int(high[0])
             units = np.frombuffer(b"".join(unit), np.float64).reshape(-1, width)
             base = np.flatnonzero(own == high)
+            if not len(base):
+                continue
             shown = np.frombuffer(b"".join(codes[base]), np.uint8).reshape(len(base), -1)
             searched = np.unpackbits(np.frombuffer(b"".join(near[base]), np.uint8).reshape(len(base), -1), axis=1, count=lists).view(bool)
             # two blocks of a list: one is searched from the other. Otherwise all search the one block.
             queries = np.flatnonzero(own == low) if low != high else np.arange(len(node))
             found = [np.empty((2, 0), np.int64)]
-            for some in np.array_split(queries, -(-len(queries) // 512)) if len(base) and len(queries) else []:
+            for some in np.array_split(queries, len(queries) // 512 + 1):
                 close = index.estimates(units[some], at, shown) <= distance + error[base] + 1e-6
                 if low == high:
                     # each pair once: within the block by order; with another list, not where that list does it

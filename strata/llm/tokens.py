@@ -26,6 +26,7 @@ END = 1
 BLOCK = 2_000_000
 #: Words whose ids a worker remembers.
 REMEMBERED = 500_000
+_SIGN = "\x01"
 
 FORMAT = ("part int, block int, start_in_part bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "ranked binary, control binary, data binary")
@@ -88,9 +89,19 @@ class WordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+    def _ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The words' ids. Many words are encoded as one text, with a sign between them that none contains."""
+        plain = [x for x in words if _SIGN not in x]
+        (sign,) = self.tokenizer.encode(_SIGN, add_special_tokens=False).ids
+        for start in range(0, len(plain), 1000):
+            some = plain[start : start + 1000]
+            (found,) = self.tokenizer.encode_batch_fast([f" {_SIGN} ".join(some)], add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            cuts = (4 * np.flatnonzero(ids == sign)).tolist()
+            packed = ids.tobytes()
+            yield from zip(some, (packed[a:b] for a, b in zip([0, *(x + 4 for x in cuts)], [*cuts, len(packed)], strict=True)), strict=True)
+        for word in set(words).difference(plain):
+            yield word, np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode(self, texts: Iterable[str | None], at_once: int = 1 << 22) -> Iterator[np.ndarray]:
         """The ids of each text; none for a missing one."""
@@ -105,11 +116,10 @@ class WordEncoder:
 
     def _encode(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         new = list(set().union(*texts).difference(self.known))
-        ids = dict(zip(new, self._ids(new), strict=True))
-        known = self.known
-        if room := REMEMBERED - len(known):
-            known.update(zip(new[:room], map(ids.__getitem__, new[:room]), strict=True))
-        if len(new) > room:
+        ids, known = dict(self._ids(new)), self.known
+        if len(known) + len(ids) <= REMEMBERED:
+            known.update(ids)
+        else:
             known = {x: known[x] if x in known else ids[x] for x in set().union(*texts)}
         for words in texts:
             yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
