@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import bisect
 import heapq
+import itertools
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +27,12 @@ from sentencepiece import SentencePieceProcessor
 #: Segmentations of each text.
 BEST = 3
 #: Words that a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
 #: An unknown character scores this much less than the worst piece.
 _UNKNOWN = 10.0
 _SPACE = "▁"
 Segmentation = tuple[float, tuple[int, ...]]
+Encoded = tuple[np.ndarray, list[tuple[float, dict[int, tuple[int, ...]]]]]
 
 
 class PieceModel:
@@ -51,7 +54,7 @@ class PieceModel:
         self.written = [b"" if model.is_control(i) or model.is_unknown(i) else model.id_to_piece(i).encode() for i in ids]
         for value, i in enumerate(self.bytes):
             self.written[i] = bytes([value])
-        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self._forget()
 
     def _parts(self) -> re.Pattern:
         """Cuts a text into parts that no piece reaches across: where spaces begin, and between letters and signs."""
@@ -104,38 +107,59 @@ class PieceModel:
                     del entries[room:]
         return out
 
-    def encode(self, text: str, count: int = BEST) -> tuple[np.ndarray, list[tuple[float, dict[int, tuple[int, ...]]]]]:
+    def encode(self, text: str, count: int = BEST) -> Encoded:
         """The pieces of a text's best segmentation, and the best ones in falling order of their scores.
 
         Each has its score and the pieces of the words in which it differs from the first, by the word's
         place in ``words``.
         """
-        words = self.words(text)
-        if not words:
-            return np.empty(0, np.int32), [(0.0, {})]
-        found = list(map(self.known.get, words))
-        if None in found:
-            found = [x or self._remember(word) for x, word in zip(found, words, strict=True)]
-        ids, scores, losses = zip(*found, strict=True)
-        best = sum(scores)
-        # only the words that lose least by their second form can differ among the best few
-        least = heapq.nsmallest(count - 1, zip(losses, range(len(words)), strict=True))
-        places = sorted(place for loss, place in least if loss < float("inf"))
-        first, *others = self._combined([words[x] for x in places], count)
-        changes = [(best - loss, {p: new for p, new, old in zip(places, forms, first[1], strict=True) if new != old}) for loss, forms in others]
-        return np.frombuffer(b"".join(ids), np.int32), [(best, {}), *changes]
+        return self.encode_all([text], count)[0]
+
+    def encode_all(self, texts: list[str], count: int = BEST) -> list[Encoded]:
+        """``encode`` for many texts at a time."""
+        words = [self.words(x) for x in texts]
+        every = list(itertools.chain.from_iterable(words))
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        for word in set(every).difference(self.known):
+            self._remember(word)
+        at = np.fromiter(map(self.known.__getitem__, every), np.int64, len(every))
+        scores, losses, ends = (np.frombuffer(x, kind)[at + k] for x, kind, k in ((self.scores, float, 0), (self.losses, float, 0), (self.ends, np.int64, 1)))
+        sizes = ends - np.frombuffer(self.ends, np.int64)[at]
+        until = np.cumsum(sizes)
+        ids = np.frombuffer(self.forms, np.int32)[np.arange(until[-1] if len(until) else 0) + np.repeat(ends - until, sizes)]
+        out, start, first = [], 0, 0
+        for some in words:
+            stop = start + len(some)
+            last = int(until[stop - 1]) if stop > start else first
+            best = float(scores[start:stop].sum())
+            # only the words that lose least by their second form can differ among the best few
+            lost = losses[start:stop]
+            least = np.argpartition(lost, count - 2)[: count - 1] if 1 < count <= len(lost) else np.arange(len(lost) if count > 1 else 0)
+            places = sorted(x for x in least.tolist() if lost[x] < np.inf)
+            (_, plain), *others = self._combined([some[x] for x in places], count)
+            changes = [(best - loss, {p: new for p, new, old in zip(places, forms, plain, strict=True) if new != old}) for loss, forms in others]
+            out.append((ids[first:last], [(best, {}), *changes]))
+            start, first = stop, last
+        return out
 
     def words(self, text: str) -> list[str]:
         """A text's parts that no piece reaches across, with signs for spaces, one of them in front."""
         return self.parts.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
 
-    def _remember(self, word: str) -> tuple[bytes, float, float]:
-        """Ids and score of a word's best form, and what its second form scores less."""
+    def _forget(self) -> None:
+        """Start anew with the known words: their places, and by place the scores, losses and ends of their forms."""
+        self.known: dict[str, int] = {}
+        self.scores, self.losses, self.ends, self.forms = array("d"), array("d"), array("q", [0]), array("i")
+
+    def _remember(self, word: str) -> None:
+        """Keep a word's best form, and what its second form scores less."""
         first, *more = self.segmentations(word, 2)
-        out = np.array(first[1], np.int32).tobytes(), first[0], first[0] - more[0][0] if more else float("inf")
-        if len(self.known) < REMEMBERED:
-            self.known[word] = out
-        return out
+        self.known[word] = len(self.known)
+        self.scores.append(first[0])
+        self.losses.append(first[0] - more[0][0] if more else float("inf"))
+        self.forms.extend(first[1])
+        self.ends.append(len(self.forms))
 
     def _combined(self, words: list[str], count: int) -> list[tuple[float, tuple]]:
         """The best combinations of the words' forms: what they lose against the best one, and the forms."""
@@ -167,7 +191,7 @@ def encode_texts(docs: DataFrame, model: str, count: int = BEST, id_column: str
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = [x or "" for x in part.column(1).to_pylist()]
-                found = [pieces.encode(x, count) for x in texts]
+                found = pieces.encode_all(texts, count)
                 best = [ids for ids, _ in found]
                 ends = np.cumsum([0, *map(len, best)])
                 restored = [pieces.decode(ids) == x for ids, x in zip(best, texts, strict=True)]
