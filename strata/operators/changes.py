@@ -11,6 +11,8 @@ in proportion to what it touches plus one scan of the table's current files.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -108,7 +110,7 @@ def replay_batches(table: VersionedTable, changes: DataFrame, key: str, payload_
             (valid_changes_flag(key) & (normalized_action() == UPSERT) & F.col(c).isNotNull()).alias(f"_v{i}")
             for i, c in enumerate(evolve_columns)])
         .groupBy(batch_col)
-        .agg(F.min(time_col).alias("t"), *[F.max(f"_v{i}").alias(f"_carries_{i}") for i in range(len(evolve_columns))])
+        .agg(F.unix_micros(F.min(time_col)).alias("t"), *[F.max(f"_v{i}").alias(f"_carries_{i}") for i in range(len(evolve_columns))])
         .orderBy(batch_col).collect()
     )
     versions = []
@@ -118,7 +120,9 @@ def replay_batches(table: VersionedTable, changes: DataFrame, key: str, payload_
             continue
         batch = changes.where(F.col(batch_col) == b[0])
         now = {c for i, c in enumerate(evolve_columns) if b[f"_carries_{i}"]}
-        versions.append(apply_batch(table, batch, key, payload_columns, "MERGE", b["t"], tag, evolve_columns,
+        # collected as a number, since collected timestamps follow the time zone of the driver
+        committed = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=b["t"])
+        versions.append(apply_batch(table, batch, key, payload_columns, "MERGE", committed, tag, evolve_columns,
                                     evolve_now=now))
     return versions
 

@@ -139,8 +139,11 @@ def replace_table(df: DataFrame, name: str, keep_schema: bool = True) -> str:
         spark.sql(f"ALTER TABLE {_q(name)} SET LOCATION '{folder}'")
     else:
         df.write.mode("errorifexists").parquet(folder)
-        spark.sql(f"DROP TABLE {_q(name)}")
+        # The old entry moves aside until the new one stands, so a crash in between loses neither.
+        aside = f"{name}_replaced_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"ALTER TABLE {_q(name)} RENAME TO {_q(aside)}")
         spark.sql(f"CREATE TABLE {_q(name)} USING parquet LOCATION '{folder}'")
+        spark.sql(f"DROP TABLE {_q(aside)}")
     spark.catalog.refreshTable(name)
     return folder
 
@@ -196,13 +199,12 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, check_unique: b
     """
     cols = target.columns
     src = source.select(*[F.col(c) for c in cols])
+    # Only the target keys that the source names matter below; there are at most as many as source rows.
+    source_keys = src.select(key).where(F.col(key).isNotNull()).distinct()
+    matched_keys = target.select(key).join(source_keys, key, "left_semi").distinct()
     if check_unique:
-        dup = (
-            src.where(F.col(key).isNotNull())
-            .groupBy(key).count().where("count > 1")
-            .join(target.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
-            .limit(1).collect()
-        )
+        repeated = src.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+        dup = repeated.join(matched_keys, key, "left_semi").limit(1).collect()
         if dup:
             raise DuplicateMatch(f"target rows with {key}={dup[0][0]} match several source rows")
     renamed = src.where(F.col(key).isNotNull()).select(
@@ -210,8 +212,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, check_unique: b
     kept_or_replaced = target.join(renamed, F.col(key) == F.col(f"_src_{key}"), "left").select(
         *[F.when(F.col("_in_source"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
     )
-    target_keys = target.select(F.col(key).alias("_target_key")).where(F.col("_target_key").isNotNull())
-    inserted = src.join(target_keys, F.col(key) == F.col("_target_key"), "left_anti")
+    inserted = src.join(matched_keys.withColumnRenamed(key, "_matched"), F.col(key) == F.col("_matched"), "left_anti")
     return kept_or_replaced.unionByName(inserted)
 
 

@@ -8,6 +8,7 @@ two writers cannot both claim the same number.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,10 +38,18 @@ def read_records(spark: SparkSession, folder: str) -> list[dict]:
 
 
 def write_record(spark: SparkSession, folder: str, number: int, record: dict) -> None:
-    """Create record ``number``; fails if it already exists."""
+    """Create record ``number``; fails if it already exists.
+
+    The record is written under another name first, so a crash never leaves half of one.
+    """
     fs, path = _fs(spark, f"{folder.rstrip('/')}/{number:020d}.json")
-    stream = fs.create(path, False)
+    _, unfinished = _fs(spark, f"{folder.rstrip('/')}/_{number:020d}-{uuid.uuid4().hex}")
+    stream = fs.create(unfinished, False)
     try:
         stream.write(bytearray(json.dumps(record).encode("utf-8")))
     finally:
         stream.close()
+    hadoop, gateway = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_overwrite = gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    context.rename(fs.makeQualified(unfinished), fs.makeQualified(path), no_overwrite)

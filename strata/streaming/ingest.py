@@ -26,6 +26,7 @@ from pyspark.errors import StreamingQueryException
 
 from strata.schemas import sql_type
 from strata.sources.records import read_records, write_record
+from strata.streaming.streams import ANY_AGE
 
 INT_RE = r"^-?[0-9]+$"
 DOUBLE_RE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -109,7 +110,7 @@ def read_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").options(**ANY_AGE).option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _with_file_columns(reader.load(landing))
@@ -261,8 +262,7 @@ def _write_batch(line_rows: DataFrame, columns, path: str, batch_id: int, rescue
 
 def ingest(spark: SparkSession, landing: str, schema_location: str, path: str, checkpoint: str,
            mode: str = ADD_NEW_COLUMNS, hints: str | None = None,
-           schema: list[tuple[str, str]] | None = None, max_files_per_trigger: int | None = None,
-           max_restarts: int = 1000) -> SchemaStore:
+           schema: list[tuple[str, str]] | None = None, max_files_per_trigger: int | None = None) -> SchemaStore:
     """Ingest every file landed in ``landing`` and not yet processed into the table at ``path``.
 
     The first run takes ``schema`` if given, else infers one from the files landed so far
@@ -300,7 +300,7 @@ def ingest(spark: SparkSession, landing: str, schema_location: str, path: str, c
         finally:
             batch.unpersist()
 
-    for _ in range(max_restarts):
+    while True:  # each restart follows a new schema version, so files with finitely many columns end it
         state.clear()
         q = (
             stream_files(spark, landing, max_files_per_trigger).writeStream
@@ -320,4 +320,3 @@ def ingest(spark: SparkSession, landing: str, schema_location: str, path: str, c
         if "new_column" in state:
             raise NewColumnsError(f"new column {state['new_column']} is not in the schema") from q.exception()
         raise q.exception()
-    raise RuntimeError(f"ingestion still changing schema after {max_restarts} restarts")

@@ -8,6 +8,7 @@ it has not processed yet, so reruns with nothing new add nothing.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,18 @@ from strata.sources.files import EXACT_CSV_OPTIONS
 # How a query is triggered: as soon as possible, on a fixed interval, or once over the backlog.
 DEFAULT, INTERVAL, AVAILABLE_NOW = "default", "interval", "available_now"
 STRICT_INT = r"^-?[0-9]+$"
+# By default a file source skips files dated a week before the newest one it has seen. With this
+# option it takes all; the driver then remembers the path of every file it has read.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def stream_csv(spark: SparkSession, path: str, ddl: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read CSV files as they land in ``path``, binding columns to ``ddl`` by position and
-    skipping each file's header line. String values keep their exact text."""
-    reader = spark.readStream.options(**EXACT_CSV_OPTIONS).option("header", "true").schema(schema(ddl))
+    skipping each file's header line. String values keep their exact text.
+
+    Files are read whatever their date, so moved and restored files count too.
+    """
+    reader = spark.readStream.options(**EXACT_CSV_OPTIONS, **ANY_AGE).option("header", "true").schema(schema(ddl))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(path)
@@ -33,7 +40,7 @@ def stream_csv(spark: SparkSession, path: str, ddl: str, max_files_per_trigger:
 
 def stream_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table's existing rows, then its appends, as a stream."""
-    return spark.readStream.table(name)
+    return spark.readStream.options(**ANY_AGE).table(name)
 
 
 def strict_int(col: str, type_name: str = "int"):
@@ -81,16 +88,16 @@ def stream_complete(df: DataFrame, table: str, folder: str, checkpoint: str, tri
     """Keep ``table`` equal to the whole result of a streaming aggregate.
 
     After each micro-batch the full result is written to a folder named by the batch id,
-    then the table is pointed at it, so readers never see a partial or empty result and a
-    replayed micro-batch rewrites only its own folder.
+    and the attempt, then the table is pointed at it. Readers never see a partial or empty
+    result, also while a micro-batch is replayed.
     """
     spark = df.sparkSession
 
     quoted = ".".join(f"`{part}`" for part in table.split("."))
 
     def publish(result: DataFrame, batch_id: int) -> None:
-        target = f"{folder.rstrip('/')}/batch-{batch_id:012d}"
-        result.write.mode("overwrite").parquet(target)
+        target = f"{folder.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        result.write.parquet(target)
         if spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{target}'")
             spark.catalog.refreshTable(table)
@@ -121,7 +128,8 @@ def drain(query: StreamingQuery, landed_by: datetime | None = None, poll_seconds
     With ``landed_by``, the time by which every file to process had landed, the query is
     stopped as soon as a micro-batch that started at or after it has finished: that batch
     read every file landed before it. A processing-time query thus stops without waiting for
-    its next interval. Without it, ``processAllAvailable`` decides.
+    its next interval. Without it, ``processAllAvailable`` decides; a source with a bound on
+    files per micro-batch needs that, as one micro-batch does not read all of its files.
     """
     if landed_by is None:
         query.processAllAvailable()
