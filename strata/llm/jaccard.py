@@ -32,7 +32,7 @@ from strata.llm.store import merged_array, saved, sorted_groups
 #: Two documents are linked if they share at least this many hundredths of their joint shingles.
 PERCENT = 75
 #: Rows of the matrix, and shingles in them, that a block holds on average.
-BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1_000_000
+BLOCK_ROWS, BLOCK_SHINGLES = 512, 500_000
 #: Columns multiplied at a time.
 COLUMNS = 2048
 #: Groups that share this many rare shingles are merged.

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 WORDS = 5
 #: Bytes hashed at a time, so that working memory does not follow the size of a batch.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
