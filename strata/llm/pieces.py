@@ -13,12 +13,14 @@ from __future__ import annotations
 import bisect
 import heapq
 import itertools
+import operator
 import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +48,12 @@ class PieceModel:
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) for i in ids]
         self.pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in ids if not special[i]}
         self.bytes = [model.piece_to_id(f"<0x{x:02X}>") for x in range(256)]
-        #: Score and ids of each piece; nothing for what only begins pieces.
-        self.beginnings = {x[:end]: () for x in self.pieces for end in range(1, len(x))}
-        self.beginnings |= {x: (score, (i,)) for x, (i, score) in self.pieces.items()}
+        #: Finds all pieces in a word: the length, score and id of each.
+        self.finder = ahocorasick.Automaton()
+        for piece, (i, score) in self.pieces.items():
+            self.finder.add_word(piece, (len(piece), score, (i,)))
+        self.finder.make_automaton()
+        self.characters = {x for x in self.pieces if len(x) == 1}
         self.parts = self._parts()
         self.unknown = min(x for _, x in self.pieces.values() if x > -1e8) - _UNKNOWN
         self.written = [b"" if model.is_control(i) or model.is_unknown(i) else model.id_to_piece(i).encode() for i in ids]
@@ -72,38 +77,36 @@ class PieceModel:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    def lattice(self, word: str) -> Iterable[tuple[int, tuple[int, float, tuple[int, ...]]]]:
+        """All pieces in a word by their last characters' places: the length, score and ids, last first, of each."""
+        found = self.finder.iter(word)
+        if self.characters.issuperset(word):
+            return found
+        unknown = [(at, (1, self.unknown, tuple(self.bytes[x] for x in reversed(sign.encode("utf-8", "replace"))))) for at, sign in enumerate(word) if sign not in self.characters]
+        return sorted([*found, *unknown], key=operator.itemgetter(0))
+
     def segmentations(self, word: str, count: int) -> list[Segmentation]:
-        """The ``count`` best ways to write a word in pieces, each with its score, best first; ties by the ids."""
-        beginnings, size = self.beginnings, len(word)
-        best, into = [float("-inf")] * (size + 1), [[] for _ in range(size + 1)]
-        best[0] = 0.0
-        for start in range(size):
-            reached = best[start]
-            for end in range(start + 1, size + 1):
-                piece = beginnings.get(word[start:end])
-                if piece is None:
-                    break
-                if piece:
-                    into[end].append((start, *piece))
-                    if reached + piece[0] > best[end]:
-                        best[end] = reached + piece[0]
-            if word[start] not in self.pieces:
-                unknown = tuple(self.bytes[x] for x in word[start].encode("utf-8", "replace"))
-                into[start + 1].append((start, self.unknown, unknown))
-                best[start + 1] = max(best[start + 1], reached + self.unknown)
-        # Each open entry has the score of the best whole that it leads to, negated; the ids and score of the
-        # part after ``end``; and ``end``. As those scores are exact, no more entries are kept than are wanted.
+        """The ``count`` best ways to write a word in pieces, each with its score, best first; ties by the ids, from the last one on."""
+        size = len(word)
+        best, into = [0.0] + [float("-inf")] * size, [[] for _ in range(size + 1)]
+        for last, (length, score, piece) in self.lattice(word):
+            start, end = last + 1 - length, last + 1
+            into[end].append((start, score, piece))
+            best[end] = max(best[end], best[start] + score)
+        # Each open entry has the score of the best whole that it leads to, negated; the ids, last
+        # first, and score of the part after ``end``; and ``end``. As those scores are exact, no more entries are
+        # kept than are wanted.
         entries, out = [(-best[size], (), 0.0, size)], []
         while entries and len(out) < count:
             total, ids, after, end = entries.pop(0)
             if not end:
-                out.append((-total, ids))
+                out.append((-total, ids[::-1]))
                 continue
             room = count - len(out)
             for start, score, piece in into[end]:
                 total = -(best[start] + score + after)
                 if len(entries) < room or total <= entries[-1][0]:
-                    bisect.insort(entries, (total, piece + ids, score + after, start))
+                    bisect.insort(entries, (total, ids + piece, score + after, start))
                     del entries[room:]
         return out
 
@@ -153,12 +156,32 @@ class PieceModel:
         self.scores, self.losses, self.ends, self.forms = array("d"), array("d"), array("q", [0]), array("i")
 
     def _remember(self, word: str) -> None:
-        """Keep a word's best form, and what its second form scores less."""
-        first, *more = self.segmentations(word, 2)
+        """Keep a word's best form, and what its second form scores less.
+
+        The forward pass alone tells both. Only words that can differ among a text's best few are searched.
+        """
+        size = len(word)
+        best, second, into = [0.0] + [float("-inf")] * size, [float("-inf")] * (size + 1), [(0, ())] * (size + 1)
+        for last, (length, score, piece) in self.lattice(word):
+            start, end = last + 1 - length, last + 1
+            reached = best[start] + score
+            if reached > best[end]:
+                second[end] = max(best[end], second[start] + score)
+                best[end], into[end] = reached, (start, piece)
+            elif reached > second[end]:
+                second[end] = reached
+        if best[size] == second[size]:
+            ids = self.segmentations(word, 1)[0][1]
+        else:
+            ids, end = [], size
+            while end:
+                end, piece = into[end]
+                ids.extend(piece)
+            ids.reverse()
         self.known[word] = len(self.known)
-        self.scores.append(first[0])
-        self.losses.append(first[0] - more[0][0] if more else float("inf"))
-        self.forms.extend(first[1])
+        self.scores.append(best[size])
+        self.losses.append(best[size] - second[size])
+        self.forms.extend(ids)
         self.ends.append(len(self.forms))
 
     def _combined(self, words: list[str], count: int) -> list[tuple[float, tuple]]:
