@@ -26,8 +26,9 @@ import json
 import math
 import uuid
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -266,19 +267,39 @@ class VersionedTable:
 
     def version_changes(self, version: int) -> DataFrame:
         """Rows version ``version`` added and removed against the one before, as ``_change``."""
-        entries = self.entries()
-        e = self._entry(version, entries)
-        schema = StructType.fromJson(json.loads(e["schema_json"]))
+        diff = self._net_changes(version)
+        change = F.when(F.col(COUNT) > 0, F.lit("added")).otherwise(F.lit("removed"))
+        cols = [c for c in diff.columns if c != COUNT]
+        return expand(diff.withColumn("_change", change).withColumn(COUNT, F.abs(COUNT)), cols + ["_change"])
+
+    def periods(self) -> DataFrame:
+        """From which version to which each row was valid, over all readable versions.
+
+        One row per distinct table row and unbroken run of versions that hold it equally often:
+        the row, ``copies``, ``valid_from`` and ``valid_to``, which is NULL while the run lasts.
+        Columns that a version did not have yet read NULL. Each version's files are read once.
+        """
+        first, last, schema = self.oldest_readable(), self.current_version(), self.schema_of()
         cols = [f.name for f in schema.fields]
+        with_n = StructType(list(schema.fields)).add(COUNT, LongType())
+        steps = [signed(self.read(first), 1), *map(self._net_changes, range(first + 1, last + 1))]
+        changes = reduce(DataFrame.unionByName, [
+            _aligned(step, with_n).withColumn("valid_from", F.lit(v).cast("bigint")) for v, step in enumerate(steps, first)])
+        by_version = Window.partitionBy(*cols).orderBy("valid_from")
+        return net_counts(changes, cols + ["valid_from"]).select(
+            *cols, F.sum(COUNT).over(by_version).alias("copies"), "valid_from",
+            (F.lead("valid_from").over(by_version) - 1).alias("valid_to")).where("copies > 0")
+
+    def _net_changes(self, version: int) -> DataFrame:
+        """The distinct rows that a version added or removed, with the signed number of their copies."""
+        e = self._entry(version)
+        schema = StructType.fromJson(json.loads(e["schema_json"]))
         if not e["is_base"]:
             with_n = StructType(list(schema.fields)).add(COUNT, LongType())
-            diff = self.spark.read.schema(with_n).parquet(e["data_path"])
-        elif version == 0:
-            diff = signed(self.read(0), 1)
-        else:
-            diff = self._diff(self.read(version), self.read(version - 1), schema)
-        change = F.when(F.col(COUNT) > 0, F.lit("added")).otherwise(F.lit("removed"))
-        return expand(diff.withColumn("_change", change).withColumn(COUNT, F.abs(COUNT)), cols + ["_change"])
+            return self.spark.read.schema(with_n).parquet(e["data_path"])
+        if version == 0:
+            return signed(self.read(0), 1)
+        return self._diff(self.read(version), self.read(version - 1), schema)
 
     def data_files(self, version: int | None = None) -> list[str]:
         """Folders holding the files a read of ``version`` scans."""

@@ -102,6 +102,11 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed_employment(spark, data_dir).history()
 
 
+def employment_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayed table's whole history as periods: which rows were valid from which version to which."""
+    return replayed_employment(spark, data_dir).periods()
+
+
 def version_changes(spark: SparkSession, data_dir: str, version: int = 7) -> DataFrame:
     """Rows that one version of the replayed table added and removed."""
     return replayed_employment(spark, data_dir).version_changes(version)

@@ -32,8 +32,12 @@ def scan_csv_typed(spark: SparkSession, path: str | list[str], ddl: str) -> Data
 
 
 def scan_csv_untyped(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read CSV files taking column names from the header; every column is a string."""
-    return spark.read.options(**EXACT_CSV_OPTIONS).csv(path, header=True, inferSchema=False)
+    """Read CSV files taking column names from the header; every column is a string.
+
+    A field without any text reads NULL and a pair of quotes reads as empty text. Spark only tells
+    them apart if NULL has a sign of its own, so a field of one zero character reads NULL too.
+    """
+    return spark.read.options(**EXACT_CSV_OPTIONS, nullValue="\0").csv(path, header=True, inferSchema=False)
 
 
 def scan_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:

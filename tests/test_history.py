@@ -45,6 +45,16 @@ def test_random_changes_reproduce_every_version(spark):
         assert bag(table.read(v)) == expected, f"version {v}"
     hist = sorted(table.history().collect(), key=lambda r: r.version)
     assert [h.row_count for h in hist] == [sum(s.values()) for s in states]
+    table.restore(1)
+    states.append(states[1])
+    expected, last = Counter(), len(states) - 1
+    for row in set().union(*states):
+        counts = [s[row] for s in states]
+        starts = [v for v in range(last + 1) if v == 0 or counts[v] != counts[v - 1]]
+        for start, end in zip(starts, [*starts[1:], None]):
+            if counts[start]:
+                expected[(*row, counts[start], start, None if end is None else end - 1)] += 1
+    assert bag(table.periods()) == expected
 
 
 def test_restore_expire_optimize(spark):

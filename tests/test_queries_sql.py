@@ -74,3 +74,14 @@ def test_history_laws(spark):
 def test_retention_preview_lists_versions_before_the_kept_base(spark):
     rows = versions.retention_preview(spark, data_dir("sf0.001")).collect()
     assert sorted(r.version for r in rows) == list(range(11))
+
+
+def test_periods_cover_the_rows_of_each_version(spark):
+    table = versions.replayed_employment(spark, data_dir("sf0.001"))
+    periods = table.periods().cache()
+    for version in (0, 7, 12):
+        columns = table.schema_of(version).names
+        valid = periods.where(f"valid_from <= {version} AND coalesce(valid_to, {version}) >= {version}")
+        found = valid.selectExpr("explode(sequence(1, int(copies)))", *columns).select(*columns)
+        rows = table.read(version)
+        assert found.exceptAll(rows).isEmpty() and rows.exceptAll(found).isEmpty()
