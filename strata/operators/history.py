@@ -10,6 +10,7 @@ Layout under the table's root folder (``_history`` is hidden from plain Parquet
   restore, optimize) holds the full rows. Any other version holds only its net change: the
   distinct rows it added or removed with a signed multiplicity ``_n``, so an update is one
   removal plus one addition and duplicate rows need no key.
+  An adopted folder's version 0 lists the Parquet files that the folder held, in place of rows.
 * ``_history/expiry/<version>.json``  one record per expiry: the version that became the
   oldest readable one and the full copy of it that serves as its base.
 
@@ -27,6 +28,7 @@ import math
 import uuid
 from datetime import datetime, timedelta, timezone
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ from pyspark.sql.types import LongType, StructType
 from strata.sources.records import read_records, write_record
 
 COUNT = "_n"
+ADOPTED = "-adopted"
 MIN_RETENTION_HOURS = 168
 
 
@@ -140,13 +143,18 @@ class VersionedTable:
 
     @classmethod
     def adopt(cls, spark: SparkSession, path: str, committed_at: datetime | None = None) -> "VersionedTable":
-        """Start history for an existing Parquet folder: its files become version 0 as they are."""
+        """Start history for an existing Parquet folder: its files become version 0 as they are.
+
+        Files that other jobs add to the folder later do not belong to the table.
+        """
         if cls.exists(spark, path):
             raise HistoryExists(f"{path} already has version history")
         table = cls(spark, path)
-        rows = spark.read.parquet(table.root)
-        n = rows.count()
-        table._append_audit(0, "CONVERT", committed_at, True, table.root, rows.schema, n, 0, n, None)
+        folder = spark.read.parquet(table.root)
+        listing = table._new_path(0) + ADOPTED
+        write_record(spark, listing, 0, {"files": [unquote(file) for file in folder.inputFiles()]})
+        n = table._base_rows(listing, folder.schema).count()
+        table._append_audit(0, "CONVERT", committed_at, True, listing, folder.schema, n, 0, n, None)
         return table
 
     # ------------------------------------------------------------ metadata
@@ -208,6 +216,16 @@ class VersionedTable:
 
     # ------------------------------------------------------------ reads
 
+    def _paths(self, folder: str) -> list[str]:
+        return read_records(self.spark, folder)[0]["files"] if folder.endswith(ADOPTED) else [folder]
+
+    def _base_rows(self, folder: str, schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if folder.endswith(ADOPTED):
+            reader = reader.option("basePath", self.root)  # keeps the columns that only folder names hold
+        paths = self._paths(folder)
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read_counted(self, version: int | None = None, keys: DataFrame | None = None,
                      key: str | None = None, net: bool = True) -> tuple[DataFrame, StructType]:
         """Distinct rows of a version with their multiplicity ``_n``.
@@ -220,7 +238,7 @@ class VersionedTable:
         version = self.current_version() if version is None else version
         schema, base_path, later = self._plan(version)
         cols = [f.name for f in schema.fields]
-        base = self.spark.read.schema(schema).parquet(base_path)
+        base = self._base_rows(base_path, schema)
         parts = signed(base, 1)
         if later:
             with_n = StructType(list(schema.fields)).add(COUNT, LongType())
@@ -414,8 +432,8 @@ class VersionedTable:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         total = 0
-        for folder in self.data_files(version):
-            p = jvm.org.apache.hadoop.fs.Path(folder)
+        for path in (path for folder in self.data_files(version) for path in self._paths(folder)):
+            p = jvm.org.apache.hadoop.fs.Path(path)
             total += p.getFileSystem(conf).getContentSummary(p).getLength()
         return total
 
@@ -472,14 +490,14 @@ class VersionedTable:
         """Data folders that no readable version needs any more, after an expiry.
 
         The library never deletes them itself; a storage lifecycle rule or an operator can.
-        An adopted folder (the table's own root) is never listed.
+        Adopted files are never listed.
         """
         needed = set()
         for e in self.entries():
             if self.readable(e["version"]):
                 needed.update(self.data_files(e["version"]))
         every = {e["data_path"] for e in self.entries()} | {x["base_path"] for x in self._expiries()}
-        return sorted(p for p in every - needed if p.rstrip("/") != self.root)
+        return sorted(every - needed)
 
     def readable(self, version: int) -> bool:
         try:

@@ -69,10 +69,13 @@ def create_layers(spark: SparkSession, env: str, root: str,
 def reset_layer(spark: SparkSession, namespace: str, location: str) -> DataFrame:
     """Drop a namespace with every table in it, then recreate it empty.
 
-    Dropping a namespace or table that does not exist is not an error. Tables made by this
-    library are external, so dropping them removes catalog entries, not data files.
+    Dropping a namespace or table that does not exist is not an error. Only catalog entries go:
+    a catalog deletes the folder of a namespace that it drops, so the namespace first moves to a
+    new, empty one. Give a ``location`` without old files if its tables are to be filled again.
     Returns one row: the namespace and the number of tables it holds afterwards.
     """
+    if spark.catalog.databaseExists(namespace):
+        spark.sql(f"ALTER DATABASE {_q(namespace)} SET LOCATION '{location.rstrip('/')}-dropped-{uuid.uuid4().hex[:12]}'")
     spark.sql(f"DROP DATABASE IF EXISTS {_q(namespace)} CASCADE")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(namespace)} LOCATION '{location}'")
     n = sum(1 for t in spark.catalog.listTables(namespace) if not t.isTemporary)

@@ -14,22 +14,30 @@ Each stage reads only what it has not seen, so a refresh costs in proportion to
 landed since the last one, and a refresh with nothing new adds nothing. Tables are external
 Parquet tables under ``<root>/<env>/<layer>/<table>``; checkpoints under
 ``<root>/<env>/_checkpoints/<table>``, outside every watched folder.
+
+A reset layer starts again with new folders and checkpoints, whose names end in the number of
+the reset, and is filled again from the layer before it. The layers after it must be reset too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.audit import audit_timestamp
-from strata.operators.tables import create_layers
+from strata.operators.tables import create_layers, reset_layer
 from strata.plans.layers import clean_roads, gold_roads, gold_traffic, silver_traffic
 from strata.schemas import ROAD_FEED_DDL, TRAFFIC_FEED_DDL
+from strata.sources.records import read_records, write_record
 from strata.streaming.streams import run_available_now, stream_csv, stream_table
 
+LAYERS = ("bronze", "silver", "gold")
 # Layer tables in pipeline order: (layer, table).
 LAYER_TABLES = [
     ("bronze", "raw_traffic"),
@@ -41,6 +49,10 @@ LAYER_TABLES = [
 ]
 
 
+class LayerOutdated(RuntimeError):
+    """A layer still holds rows made from a layer that was reset since."""
+
+
 @dataclass(frozen=True)
 class Environment:
     """Where one environment's landing folders, tables and checkpoints live."""
@@ -57,19 +69,46 @@ class Environment:
     def table(self, layer: str, name: str) -> str:
         return f"{self.env}_{layer}.{name}"
 
-    def path(self, layer: str, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{self.env}/{layer}/{name}"
-
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{self.env}/_checkpoints/{name}"
+    def folder(self, name: str, reset: int = 0) -> str:
+        """A layer's folder, or another one of the environment, since the reset of that number."""
+        return f"{self.root.rstrip('/')}/{self.env}/{name}" + (f"-{reset}" if reset else "")
 
     def setup(self, spark: SparkSession) -> None:
-        create_layers(spark, self.env, self.root)
+        create_layers(spark, self.env, self.root, LAYERS)
+
+
+def last_resets(spark: SparkSession, e: Environment) -> dict[str, int]:
+    """The number of each layer's last reset, counted over the environment; 0 if there was none."""
+    resets = read_records(spark, e.folder("_resets"))
+    return {layer: max((r["reset"] for r in resets if layer in r["layers"]), default=0) for layer in LAYERS}
+
+
+def reset_layers(spark: SparkSession, e: Environment, layers: Sequence[str] = ("silver", "gold")) -> DataFrame:
+    """Drop the namespaces of ``layers`` with their tables and recreate them empty.
+
+    The next run of their stages fills them again from the layer before. Until the layers after
+    them are reset as well, the stages refuse to run, as those would get all rows a second time.
+    The old data files stay. A job that fails before the end has reset nothing: its tables come
+    back with the next refresh. Returns one row per namespace with its number of tables.
+    """
+    reset = len(read_records(spark, e.folder("_resets"))) + 1
+    counts = [reset_layer(spark, f"{e.env}_{layer}", e.folder(layer, reset)).collect()[0] for layer in layers]
+    write_record(spark, e.folder("_resets"), reset, {"reset": reset, "layers": list(layers)})
+    return spark.createDataFrame(counts, "namespace STRING, table_count BIGINT")
 
 
 def _append(spark: SparkSession, e: Environment, df: DataFrame, layer: str, name: str):
-    return run_available_now(df, e.table(layer, name), e.path(layer, name), e.checkpoint(name),
-                             query_name=f"{e.env}_{name}")
+    _check_resets(spark, e)
+    resets = last_resets(spark, e)
+    return run_available_now(df, e.table(layer, name), f"{e.folder(layer, resets[layer])}/{name}",
+                             e.folder(f"_checkpoints/{name}", resets[layer]), query_name=f"{e.env}_{name}")
+
+
+def _check_resets(spark: SparkSession, e: Environment) -> None:
+    resets = last_resets(spark, e)
+    for source, layer in pairwise(LAYERS):
+        if resets[source] > resets[layer]:
+            raise LayerOutdated(f"{source} was reset after {layer}; reset {layer} too, or it gets all rows a second time")
 
 
 def bronze_traffic(spark: SparkSession, e: Environment, clock: datetime | None = None):
@@ -113,6 +152,11 @@ def refresh(spark: SparkSession, e: Environment) -> None:
     e.setup(spark)
     bronze_traffic(spark, e)
     bronze_roads(spark, e)
+    refine(spark, e)
+
+
+def refine(spark: SparkSession, e: Environment) -> None:
+    """Carry new bronze rows through silver and gold, or all of them after a reset, without reading landed files."""
     silver_traffic_stage(spark, e)
     silver_roads_stage(spark, e)
     gold_traffic_stage(spark, e)
@@ -121,14 +165,23 @@ def refresh(spark: SparkSession, e: Environment) -> None:
 
 def read_layer(spark: SparkSession, e: Environment, layer: str, name: str) -> DataFrame:
     """A layer table as written: read by path, so only committed stream output is seen."""
-    return spark.read.parquet(e.path(layer, name))
+    return spark.read.parquet(f"{e.folder(layer, last_resets(spark, e)[layer])}/{name}")
+
+
+def _row_count(spark: SparkSession, e: Environment, layer: str, name: str) -> DataFrame:
+    try:
+        rows = read_layer(spark, e, layer, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.range(0)  # not filled since its reset
+    return rows.agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def layer_row_counts(spark: SparkSession, e: Environment) -> DataFrame:
     """One row per layer table with its row count, repeated rows included."""
     parts = [
-        read_layer(spark, e, layer, name).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+        _row_count(spark, e, layer, name).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
         for layer, name in LAYER_TABLES
     ]
     out = parts[0]

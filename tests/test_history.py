@@ -93,6 +93,19 @@ def test_adopt_refuses_second_time(spark):
         VersionedTable.adopt(spark, folder)
 
 
+def test_adopted_table_leaves_out_files_added_to_the_folder_later(spark):
+    folder = f"{new_run_dir(spark, 'adopt')}/plain"
+    spark.createDataFrame([(1, "a b", 1), (2, "50%", 2)], SCHEMA).write.partitionBy("name").parquet(folder)
+    table = VersionedTable.adopt(spark, folder)
+    spark.createDataFrame([(3, "c", 3)], SCHEMA).write.mode("append").partitionBy("name").parquet(folder)
+    assert bag(table.read(0).select("k", "name", "n")) == Counter([(1, "a b", 1), (2, "50%", 2)])
+    table.delete("k = 1")
+    table.optimize()
+    assert bag(table.read().select("k", "name", "n")) == Counter([(2, "50%", 2)])
+    assert table.history().first().row_count == 2
+    assert table.reclaimable_folders() == []
+
+
 CHANGES = "change_id BIGINT, batch_no INT, action STRING, k BIGINT, name STRING, n INT, extra INT"
 
 

@@ -4,6 +4,8 @@ files, state survives restarts, and the layered pipeline reconciles its counts."
 import os
 from collections import Counter
 
+import pytest
+
 from strata.plans import countries as C
 from strata.plans import pipeline as P
 from strata.plans.layers import clean_roads
@@ -85,9 +87,13 @@ def _csv(rows, header):
     return header + "\n" + "\n".join(",".join("" if v is None else str(v) for v in r) for r in rows) + "\n"
 
 
+def environment(spark, label):
+    root = new_run_dir(spark, label)
+    return P.Environment(f"env_{os.path.basename(root).replace('-', '_')}", root, f"{root}/in/traffic", f"{root}/in/roads")
+
+
 def test_pipeline_two_arrivals_reconcile(spark):
-    root = new_run_dir(spark, "pipeline")
-    e = P.Environment(f"env_{os.path.basename(root).replace('-', '_')}", root, f"{root}/in/traffic", f"{root}/in/roads")
+    e = environment(spark, "pipeline")
     base = [1, 10, " N ", 2023, "2023-05-01", 8, 1, "Region", "Auth", "A1", 1, "J1", "J2", 51.0, -1.0, 0.0,
             1, 2, 3, 4, 5, 6, 7, 8]
     other = list(base)
@@ -111,3 +117,36 @@ def test_pipeline_two_arrivals_reconcile(spark):
     batch = clean_roads(spark.createDataFrame(roads, P.read_layer(spark, e, "bronze", "raw_roads").schema))
     assert Counter(tuple(r) for r in silver_roads.collect()) == Counter(tuple(r) for r in batch.collect())
     assert [c for c in silver_roads.columns][:8] == ROAD_FEED_COLUMNS
+
+
+def test_reset_layers_are_filled_again_from_bronze(spark):
+    e = environment(spark, "reset")
+    count = [1, 10, "N", 2023, "2023-05-01", 8, 1, "Region", "Auth", "A1", 1, "J1", "J2", 51.0, -1.0, 2.0, 1, 2, 3, 4, 5, 6, 7, 8]
+    road = [1, 1, "TA", 1, "r", 1.0, 0.6, 1e11]
+
+    def land(name, record_ids, roads, mtime):
+        rows = [[i, *count[1:]] for i in record_ids]
+        write_file(local(e.traffic_landing), name, _csv(rows, ",".join(TRAFFIC_FEED_COLUMNS)), mtime)
+        write_file(local(e.roads_landing), name, _csv(roads, ROAD_FILE_HEADER), mtime)
+
+    def counts():
+        return [r.row_count for r in P.layer_row_counts(spark, e).collect()]
+
+    land("1.csv", [1, 1, 2], [road, road], 1_600_000_000)
+    P.refresh(spark, e)
+    assert counts() == [3, 2, 2, 1, 2, 1]
+    P.reset_layers(spark, e, ["silver"])
+    assert counts() == [3, 2, 0, 0, 2, 1]
+    with pytest.raises(P.LayerOutdated):
+        P.refresh(spark, e)
+    assert counts() == [3, 2, 0, 0, 2, 1]
+    for _ in range(2):
+        emptied = P.reset_layers(spark, e).collect()
+        assert [tuple(r) for r in emptied] == [(f"{e.env}_silver", 0), (f"{e.env}_gold", 0)]
+        assert counts() == [3, 2, 0, 0, 0, 0]
+        P.refine(spark, e)
+        assert counts() == [3, 2, 2, 1, 2, 1]
+    land("2.csv", [3], [road, [2, *road[1:]]], 1_600_000_100)
+    P.refresh(spark, e)
+    assert counts() == [4, 4, 3, 2, 3, 2]
+    assert sorted(r.Record_ID for r in spark.table(e.table("gold", "gold_traffic")).collect()) == [1, 2, 3]

@@ -15,6 +15,7 @@ from strata.operators.tables import (
     replace_table,
     reset_layer,
     save_table,
+    table_location,
     update_where,
 )
 from strata.session import new_run_database, new_run_dir
@@ -75,8 +76,10 @@ def test_save_replace_and_schema_rules(spark):
 def test_reset_layer(spark):
     db, folder = new_run_database(spark, "layer")
     save_table(spark.createDataFrame([(1, "a", 1)], SCHEMA), f"{db}.t")
+    files = table_location(spark, f"{db}.t")
     out = reset_layer(spark, db, f"{folder}/again").collect()[0]
     assert out.table_count == 0 and out.namespace == db
+    assert spark.read.parquet(files).count() == 1  # only the catalog forgets the table
 
 
 def test_rename_and_parameter_filter(spark):
