@@ -1,9 +1,10 @@
 """Secrets in texts: known forms of credentials, and strings that are too random to be words.
 
-Known forms are regular expressions. Other candidates are long strings of one alphabet, hexadecimal or
-base 64. A window slides over each; its Shannon entropy is kept up to date from the counts of its
+Known forms are regular expressions. Other candidates are long strings of digits and letters: hexadecimal
+in either case, letters of one case, as in base 32, or of both, as in base 64. A window slides over each; its Shannon entropy is kept up to date from the counts of its
 characters, of which a step changes two. A candidate is reported if some window is as mixed as random
-keys are, unless it is on the allow list. All steps are SQL functions.
+keys of its class are, unless it is on the allow list. Random identifiers, such as UUIDs, look the same
+and are reported too. All steps are SQL functions.
 """
 
 from __future__ import annotations
@@ -48,15 +49,25 @@ class Alphabet:
 
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: A window of random hexadecimal digits has 3.4 bits on average, one of random base 64 has 4.2. Words of
-#: 20 letters reach 3.9, so a base 64 candidate must also hold digits and letters of both cases.
+#: A run of letters and digits, with one of each at least. Signs may stand on both sides.
+_PART = r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])"
+#: Short groups joined by signs, as in licence keys. Digits and letters meet three times or more, which
+#: sets them apart from titles in addresses, such as ``the-2nd-edition-of-2021``.
+_GROUPS = r"(?<![A-Za-z0-9+_-])(?![A-Za-z0-9+_-]*[A-Za-z0-9]{20})(?=(?:[A-Za-z0-9+_-]*?(?:[0-9][A-Za-z]|[A-Za-z][0-9])){3})"
+#: Of random keys of 20 characters, 9 in 10 or more have a window above the limit of their class. Words
+#: can have one too; they are told by their form. Characters without capitals stand for both cases.
 ALPHABETS = (
-    Alphabet("entropy_hex", rf"\b(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{{{WINDOW},}}\b", "0123456789abcdef", 3.0),
+    Alphabet("entropy_hex", rf"{_PART}[0-9A-Fa-f]{{{WINDOW},}}+(?![A-Za-z0-9])", "0123456789abcdef", 2.9),
+    Alphabet("entropy_one_case", rf"(?:{_PART}(?![0-9A-Fa-f]++(?![A-Za-z0-9]))(?:[0-9a-z]{{{WINDOW},}}+|[0-9A-Z]{{{WINDOW},}}+)"
+             rf"|{_GROUPS}(?:[0-9a-z+_-]{{{WINDOW},}}+|[0-9A-Z+_-]{{{WINDOW},}}+))(?![A-Za-z0-9])={{0,6}}", _LOWER + _DIGITS + "+_-=", 3.35),
     Alphabet("entropy_base64", rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{{{WINDOW},}}={{0,2}}",
-             _UPPER + _LOWER + _DIGITS + "+/_-=", 3.9),
+             _UPPER + _LOWER + _DIGITS + "+/_-=", 3.7),
 )
-#: Random looking strings that are no secrets: paths, words joined by signs, placeholders, runs of the alphabet.
-ALLOWED = r"(?i)^[a-z]*(/[a-z0-9_.-]*){3,}$|^([a-z]+[_+-])+[a-z]*\d*$|example|placeholder|changeme|xxxx|012345678|abcdefgh"
+#: Random looking strings that are no secrets: paths without long parts, words joined by signs, placeholders, runs of the alphabet.
+ALLOWED = r"(?i)^(?!.*[a-z0-9]{20})[a-z]*(?:/[a-z0-9_.-]*+){3,}+$|^(?:[a-z]++[_+-])++[a-z]*\d*$|example|placeholder|changeme|xxxx|012345678|abcdefgh"
+_WORDS = r"(?:[A-Z]++[a-z]++|[a-z]{2,}+|[A-Z]{2,}+|[A-Za-z](?![A-Za-z0-9]))*+[0-9]*+"
+#: Words, also in camel case, and numbers, where digits only end a part.
+WORDS = rf"^(?:{_WORDS}[+/_-]++)*+{_WORDS}$"
 
 
 def _found(text: Column, pattern: str) -> Column:
@@ -84,6 +95,7 @@ def _random(candidate: Column, characters: str, bits: float) -> Column:
 
     With n of WINDOW characters alike, entropy is log2(WINDOW) minus the sum of n log2(n) / WINDOW.
     """
+    candidate = candidate if characters != characters.lower() else F.lower(candidate)
     indexes = F.transform(F.split(candidate, ""), lambda x: F.instr(F.lit(characters), x) - 1)
     weight = F.array(*(F.lit(0.0 if n < 2 else n * math.log2(n)) for n in range(WINDOW + 1)))
     start = F.struct(F.array_repeat(F.lit(0), len(characters)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
@@ -132,7 +144,7 @@ def _unknown(alphabet: Alphabet) -> Callable[[Column], Column]:
 
     def test(s: Column) -> Column:
         met = F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        free = ~s["match"].rlike(ALLOWED) & ~met
+        free = ~s["match"].rlike(ALLOWED) & ~s["match"].rlike(WORDS) & ~met
         return F.when(free, _random(s["match"], alphabet.characters, alphabet.bits)).otherwise(False)
 
     return test
