@@ -34,7 +34,9 @@ REMEMBERED = 1_200_000
 _UNKNOWN = 10.0
 _SPACE = "▁"
 Segmentation = tuple[float, tuple[int, ...]]
-Encoded = tuple[np.ndarray, list[tuple[float, dict[int, tuple[int, ...]]]]]
+#: Pieces that take the place of others, by the start and end of those.
+Changes = dict[tuple[int, int], tuple[int, ...]]
+Encoded = tuple[np.ndarray, list[tuple[float, Changes]]]
 
 
 class PieceModel:
@@ -113,8 +115,8 @@ class PieceModel:
     def encode(self, text: str, count: int = BEST) -> Encoded:
         """The pieces of a text's best segmentation, and the best ones in falling order of their scores.
 
-        Each has its score and the pieces of the words in which it differs from the first, by the word's
-        place in ``words``.
+        Each has its score and the pieces of the words in which it differs from the first, by the places
+        of the first one's pieces for that word.
         """
         return self.encode_all([text], count)[0]
 
@@ -141,7 +143,8 @@ class PieceModel:
             least = np.argpartition(lost, count - 2)[: count - 1] if 1 < count <= len(lost) else np.arange(len(lost) if count > 1 else 0)
             places = sorted(x for x in least.tolist() if lost[x] < np.inf)
             (_, plain), *others = self._combined([some[x] for x in places], count)
-            changes = [(best - loss, {p: new for p, new, old in zip(places, forms, plain, strict=True) if new != old}) for loss, forms in others]
+            spans = [(int(until[start + x] - sizes[start + x]) - first, int(until[start + x]) - first) for x in places]
+            changes = [(best - loss, {span: new for span, new, old in zip(spans, forms, plain, strict=True) if new != old}) for loss, forms in others]
             out.append((ids[first:last], [(best, {}), *changes]))
             start, first = stop, last
         return out
@@ -195,19 +198,40 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the pieces stand for."""
-        text = b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.replace(_SPACE, " ")[1:]
+        return self._read(self._written(ids.tolist()))
+
+    def restores(self, found: Encoded, text: str) -> bool:
+        """Whether each of the segmentations that were found for a text decodes to it."""
+        best, forms = found
+        first = self._written(best.tolist())
+        for _, changes in forms:
+            parts = first.copy()
+            for (start, end), new in sorted(changes.items(), reverse=True):
+                parts[start:end] = self._written(new)
+            if self._read(parts) != text:
+                return False
+        return True
+
+    def _written(self, ids: Iterable[int]) -> list[bytes]:
+        return list(map(self.written.__getitem__, ids))
+
+    def _read(self, parts: list[bytes]) -> str:
+        return b"".join(parts).decode("utf-8", "replace").replace(_SPACE, " ")[1:]
 
 
 def encode_texts(docs: DataFrame, model: str, count: int = BEST, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The best segmentation of every text, and by how much the next ones differ.
+    """The ``count`` best segmentations of every text.
 
-    Returns the id, ``ids``, ``n_pieces``, ``scores`` (of the ``count`` best, falling) and ``restored``:
-    whether each of these decodes to the text, which fails only for texts that hold the sign for a
-    space. A missing text counts as empty and has no pieces. Rows that repeat an id are kept, and other
+    Returns the id, ``ids`` and ``n_pieces`` of the best one, ``scores`` (of all, falling), ``others`` and
+    ``restored``. ``others`` has an array for each segmentation after the best: in it, ``ids`` take the place
+    of the best one's pieces from ``start`` up to ``end``, counted from 0, and all other pieces are the same.
+    ``restored`` tells whether each segmentation decodes to the text, which fails only for texts that hold
+    the sign for a space. A missing text counts as empty and has no pieces. Rows that repeat an id are kept, and other
     columns are ignored. ``model`` is the path of a SentencePiece model on every machine.
     """
 
+    change = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("ids", pa.list_(pa.int32()))])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel.load(model)
         for batch in batches:
@@ -217,16 +241,19 @@ def encode_texts(docs: DataFrame, model: str, count: int = BEST, id_column: str
                 found = pieces.encode_all(texts, count)
                 best = [ids for ids, _ in found]
                 ends = np.cumsum([0, *map(len, best)])
-                restored = [pieces.decode(ids) == x for ids, x in zip(best, texts, strict=True)]
+                others = [[[(*span, new) for span, new in sorted(changes.items())] for _, changes in forms[1:]] for _, forms in found]
+                restored = [pieces.restores(x, text) for x, text in zip(found, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *best]))),
-                     pa.array(np.diff(ends)), pa.array([[score for score, _ in forms] for _, forms in found], pa.list_(pa.float64())), pa.array(restored)],
-                    ["id", "ids", "n_pieces", "scores", "restored"],
+                     pa.array(np.diff(ends)), pa.array([[score for score, _ in forms] for _, forms in found], pa.list_(pa.float64())),
+                     pa.array(others, pa.list_(pa.list_(change))), pa.array(restored)],
+                    ["id", "ids", "n_pieces", "scores", "others", "restored"],
                 )
 
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, ids array<int>, n_pieces bigint, scores array<double>, restored boolean").withColumnRenamed("id", id_column)
+    others = "array<array<struct<start: int, end: int, ids: array<int>>>>"
+    return rows.mapInArrow(encode, f"id {kind}, ids array<int>, n_pieces bigint, scores array<double>, others {others}, restored boolean").withColumnRenamed("id", id_column)
 
 
 def piece_model_path() -> str:
