@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -105,23 +106,22 @@ def duplicate_classes(vectors: DataFrame, cosine: float = COSINE, id_column: str
 
     Vectors are linked from the given cosine on. ``component_id`` is the smallest id that links reach,
     and ``kept`` marks the vector that has it. Vectors that are missing, zero, or hold a missing or
-    non-finite component link with nothing, nor do rows without an id; vectors only meet others of the
-    most frequent width. Rows that repeat an id count each. Other columns are ignored.
+    non-finite component link with nothing, nor do rows without an id; vectors only meet others of their
+    width. Rows that repeat an id count each. Other columns are ignored.
     """
     everything = vectors.select(F.col(id_column).cast("long").alias("id"))
     good = usable(vectors, id_column, vector_column).where(F.exists("vector", lambda x: x != 0))
-    widths = good.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if not widths:
-        return _result(everything.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col("id")}), id_column)
-    width = widths.width
-    good = good.where(F.size("vector") == width)
     same = saved(good.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "different_vectors")
-    different = same.count()
-    part = min(1.0, SAMPLE / different)
-    sample = same.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < part * 1_000_000).select("vector").toPandas()["vector"]
-    sample = np.array(sample.tolist()) if len(sample) else np.array([same.first().vector])
-    index = Index.fit(_units(sample), int(np.clip(different // LIST, 1, LISTS)))
-    links = saved(_compared(same, index, width, cosine), "vector_links")
+    width = F.size("vector")
+    sizes = {x.width: x["count"] for x in same.groupBy(width.alias("width")).count().collect()}
+    if not sizes:
+        return _result(everything.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col("id")}), id_column)
+    # fewer vectors would be a single list, which needs no index
+    large = sorted(x for x, different in sizes.items() if different >= 2 * LIST)
+    parts = [_compared(some, _fitted(some, sizes[x]), x, cosine) for x in large for some in [same.where(width == x)]]
+    if len(large) < len(sizes):
+        parts.append(_compared_whole(same.where(~width.isin(large)), cosine))
+    links = saved(reduce(DataFrame.union, parts), "vector_links")
     counts = links.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")
     groups = connected_components(links.where("a != b").select("a", "b"))
     found = same.join(counts, "node", "left").join(groups, "node", "left").select(
@@ -132,6 +132,14 @@ def duplicate_classes(vectors: DataFrame, cosine: float = COSINE, id_column: str
     return _result(linked.union(rest.select("id", F.lit(0).cast("long"), "id")), id_column)
 
 
+def _fitted(same: DataFrame, different: int) -> Index:
+    """An index for so many different vectors of one width."""
+    part = min(1.0, SAMPLE / different)
+    sample = same.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < part * 1_000_000).select("vector").toPandas()["vector"]
+    sample = np.array(sample.tolist()) if len(sample) else np.array([same.first().vector])
+    return Index.fit(_units(sample), int(np.clip(different // LIST, 1, LISTS)))
+
+
 def _result(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(F.col("id").alias(id_column), "n_links", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
@@ -199,16 +207,34 @@ def _compared(same: DataFrame, index: Index, width: int, cosine: float) -> DataF
                     x, y = some[a[k : k + (1 << 16)]], base[b[k : k + (1 << 16)]]
                     linked = np.einsum("ij,ij->i", units[x], units[y]) >= cosine
                     found.append(np.stack([x[linked], y[linked]]))
-            a, b = np.concatenate(found, 1)
-            if len(a):
-                links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-                some = np.flatnonzero(links)
-                joined = _joined_to(a, b, len(node))
-                yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(node[joined[some]]), pa.array(links[some].astype(np.int64))], ["a", "b", "links"])
+            yield _summed(*np.concatenate(found, 1), node, copies)
 
     return ordered.mapInArrow(compare, "a bigint, b bigint, links bigint")
 
 
+def _compared_whole(same: DataFrame, cosine: float) -> DataFrame:
+    """``_compared`` for widths with few vectors, of which each meets all others of its width."""
+    rows = same.select(F.size("vector").alias("width"), "node", "copies", "vector")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, node, copies, vectors in sorted_groups(batches):
+            units, found = _units(np.stack(vectors)), []
+            for start in range(0, len(units), 512):
+                a, b = np.nonzero(units[start : start + 512] @ units.T >= cosine)
+                found.append(np.stack([a + start, b])[:, a + start < b])
+            yield _summed(*np.concatenate(found, 1), node, copies)
+
+    return rows.repartition("width").sortWithinPartitions("width", "node").mapInArrow(compare, "a bigint, b bigint, links bigint")
+
+
+def _summed(a: np.ndarray, b: np.ndarray, node: np.ndarray, copies: np.ndarray) -> pa.RecordBatch:
+    """For each vector that has links, given by their places, their number and one vector that it is joined to."""
+    links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+    some = np.flatnonzero(links)
+    joined = _joined_to(a, b, len(node))
+    return pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(node[joined[some]]), pa.array(links[some].astype(np.int64))], ["a", "b", "links"])
+
+
 def _joined_to(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For each of some rows, the first one that the links between them reach."""
     lowest = np.arange(size)

@@ -22,6 +22,16 @@ def rows_of(vectors):
     return [(k, [float(y) for y in x], 0) for k, x in enumerate(vectors)]
 
 
+def classes(vectors, start=0):
+    """Id, links, class and whether it is kept of each vector, from all cosines; ids count from ``start``."""
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    linked = units @ units.T >= 0.95
+    lowest = np.arange(len(units))
+    for _ in units:
+        lowest = np.where(linked, lowest, len(units)).min(1)
+    return [(start + k, int(linked[k].sum()) - 1, start + int(lowest[k]), bool(lowest[k] == k)) for k in range(len(units))]
+
+
 def test_top_products_equal_all_products(spark):
     vectors = near_copies(1)
     table = spark.createDataFrame(rows_of(vectors), SCHEMA)
@@ -52,13 +62,18 @@ def test_near_duplicates_equal_all_cosines(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_dedup, "DEVIATIONS", 4.0)
     vectors = near_copies(2)
     found = embedding_dedup.duplicate_classes(spark.createDataFrame(rows_of(vectors), SCHEMA)).collect()
-    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
-    linked = units @ units.T >= 0.95
-    lowest = np.arange(len(units))
-    for _ in units:
-        lowest = np.where(linked, lowest, len(units)).min(1)
-    expected = [(k, int(linked[k].sum()) - 1, int(lowest[k]), bool(lowest[k] == k)) for k in range(len(units))]
-    assert sorted(map(tuple, found)) == expected
+    assert sorted(map(tuple, found)) == classes(vectors)
+
+
+def test_near_duplicates_of_all_widths(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LIST", 30)
+    monkeypatch.setattr(embedding_dedup, "DEVIATIONS", 4.0)
+    rows, expected = [], []
+    for seed, groups, width in ((2, 40, 16), (3, 30, 12), (4, 4, 8), (5, 3, 5)):
+        vectors = near_copies(seed, groups, width)
+        expected += classes(vectors, len(rows))
+        rows += [(k, x, 0) for k, (_, x, _) in enumerate(rows_of(vectors), len(rows))]
+    assert sorted(map(tuple, embedding_dedup.duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect())) == expected
 
 
 def test_near_duplicates_of_odd_rows(spark):
