@@ -3,7 +3,8 @@
 The features are densities of two lexicons (listed insults and threats, and words or beginnings of words
 that labelled texts show to be toxic), how many of these stand near a word that addresses the reader, and
 the rates of capitals, exclamation and disguised words. The second lexicon, the trees and the calibration
-are learned from different texts, from a sample of the labelled rows of bounded size.
+are learned from different texts, from a sample of the labelled rows of bounded size. With too few toxic
+or other texts for that, the listed insults and threats alone decide.
 """
 
 from __future__ import annotations
@@ -24,8 +25,16 @@ from strata.llm.store import saved
 
 #: Labelled rows that a model is fitted on, about; all of them if there are fewer.
 SAMPLE = 20_000
+#: A label has this share of the sample at least, if it has so many rows.
+RARE = 0.1
+#: A label with at most so many texts has them dealt evenly over the folds, in this order.
+FEW, FOLDS = 200, (4, 8, 0, 5, 9, 1, 6, 2, 7, 3)
+#: Toxic and other texts that the trees, and the calibration, need at least.
+NEEDED = 5
 #: A text is toxic from this score on.
 TOXIC = 0.7
+#: Without trees, a text is toxic from this share of insults, threats and addressed ones among its words on.
+DENSE = 0.01
 #: Words between an insult and an address that still belong together.
 NEAR = 5
 
@@ -117,21 +126,34 @@ def learn_lexicon(texts: DataFrame) -> dict[str, float]:
 def training_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> DataFrame:
     """Texts and labels of about ``size`` labelled documents, with a ``fold`` from 0 to 9 for equal texts.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows without either are left out.
+    A rare label has more of its rows taken; ``weight`` makes up for that. ``labels`` has ``doc_id`` and
+    ``toxic``; rows without either are left out.
     """
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("double").alias("label"))
-    part = min(1.0, size / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000)
-    # at most about SAMPLE rows of two numbers
+    counts = dict(map(tuple, known.groupBy("label").count().collect()))
+    part = min(1.0, size / max(1, sum(counts.values())))
+    parts = {label: min(1.0, max(part, RARE * size / n)) for label, n in counts.items()}
+    taken = F.coalesce(*(F.when(F.col("label") == label, x) for label, x in parts.items()), F.lit(part))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < taken * 1_000_000).withColumn("weight", part / taken)
+    # at most about SAMPLE rows of three numbers
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return saved(rows.select("label", F.pmod(F.xxhash64("text"), F.lit(10)).alias("fold"), "text"), "toxicity_sample")
+    texts = saved(rows.select("label", "weight", F.xxhash64("text").alias("key"), "text"), "toxicity_sample")
+    few = texts.groupBy("label").agg(F.array_sort(F.collect_set("key")).alias("keys")).where(F.size("keys") <= FEW).orderBy(F.desc("label")).collect()
+    folds: dict[int, int] = {}
+    for row in few:
+        for k, key in enumerate(row["keys"]):
+            folds.setdefault(key, FOLDS[k % 10])
+    fold = F.pmod("key", F.lit(10))
+    if folds:
+        fold = F.coalesce(F.create_map(*(F.lit(x).cast("long") for pair in folds.items() for x in pair))[F.col("key")], fold)
+    return texts.select("label", "weight", fold.alias("fold"), "text")
 
 
 class ToxicityModel:
     """Scores texts; made by ``fit_toxicity``."""
 
-    def __init__(self, stages: PipelineModel | None, share: float, learned: dict[str, float]) -> None:
-        self.stages, self.share, self.learned = stages, share, learned
+    def __init__(self, stages: PipelineModel | None, learned: dict[str, float]) -> None:
+        self.stages, self.learned = stages, learned
 
     def score(self, docs: DataFrame, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
         """``docs`` (or the columns to keep) with ``score`` from 0 to 1 and ``predicted``, 1 from TOXIC on.
@@ -140,7 +162,13 @@ class ToxicityModel:
         """
         kept = [c for c in keep or docs.columns if c not in ("score", "predicted")]
         if not self.stages:
-            scored = docs.select(*kept, F.lit(self.share).alias("score"))
+            values = _features({})(text_column)
+            dense = sum(F.get("values", F.lit(FEATURES.index(x))) for x in ("insults", "threats", "addressed"))
+            # a disguised insult is meant as one, however long the text is
+            found = dense + DENSE * F.expm1(F.get("values", F.lit(FEATURES.index("disguised"))))
+            rows = docs.select(F.struct(*kept).alias("row"), values.alias("values")).select("row", found.alias("found"))
+            # reaches TOXIC where that share reaches DENSE
+            scored = rows.select("row.*", (F.col("found") / (F.col("found") + DENSE * (1 / TOXIC - 1))).alias("score"))
         else:
             rows = docs.select(F.struct(*kept).alias("row"), _features(self.learned)(text_column).alias("values"))
             raw, calibrated = self.stages.stages
@@ -154,21 +182,21 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn the lexicon from two fifths of the sample, fit trees on two more and calibrate them on the last.
 
-    If one of the last two parts lacks toxic or other texts, every text gets the share of toxic labels.
+    If one of the last two parts has fewer toxic or other texts than NEEDED, the fixed lexicon decides.
     """
     texts = training_sample(docs, labels)
     learned = learn_lexicon(texts.where("fold < 4"))
     values = array_to_vector(_features(learned)("text")).alias("features")
-    sample = saved(texts.where("fold >= 4").select("label", values, (F.col("fold") >= 8).alias("later")), "toxicity_features").coalesce(2).cache()
+    sample = saved(texts.where("fold >= 4").select("label", "weight", values, (F.col("fold") >= 8).alias("later")), "toxicity_features").coalesce(2).cache()
     counts = {(x.later, x.label): x["count"] for x in sample.groupBy("later", "label").count().collect()}
-    if len(counts) < 4:
-        toxic = sum(n for (_, label), n in counts.items() if label)
-        return ToxicityModel(None, (toxic + 1) / (sum(counts.values()) + 2) if counts else 0.0, learned)
-    trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(sample.where("not later"))
-    raw = trees.transform(sample.where("later")).select("label", F.get(vector_to_array("probability"), F.lit(1)).alias("raw"))
-    calibrated = IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(raw)
+    if len(counts) < 4 or min(counts.values()) < NEEDED:
+        sample.unpersist()
+        return ToxicityModel(None, learned)
+    trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7, weightCol="weight").fit(sample.where("not later"))
+    raw = trees.transform(sample.where("later")).select("label", "weight", F.get(vector_to_array("probability"), F.lit(1)).alias("raw"))
+    calibrated = IsotonicRegression(featuresCol="raw", predictionCol="calibrated", weightCol="weight").fit(raw)
     sample.unpersist()
-    return ToxicityModel(PipelineModel([trees, calibrated]), 0.0, learned)
+    return ToxicityModel(PipelineModel([trees, calibrated]), learned)
 
 
 def is_held_out(id_column: str = "doc_id"):
