@@ -11,12 +11,14 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from strata.session import new_run_dir
 
@@ -24,9 +26,11 @@ from strata.session import new_run_dir
 END = 1
 #: Ids of a block, as long as a document does not have more.
 BLOCK = 2_000_000
-#: Words whose ids a worker remembers.
-REMEMBERED = 500_000
-_SIGN = "\x01"
+#: A worker forgets the ids of words once it has more of them than this.
+REMEMBERED = 700_000
+_MARKS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+#: Python and Arrow take these for white space, the tokenizer does not.
+_NO_SPACE = "[\x1c-\x1f]"
 
 FORMAT = ("part int, block int, start_in_part bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "ranked binary, control binary, data binary")
@@ -36,10 +40,15 @@ _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uin
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different ids by falling frequency, the control bytes and the data bytes of ids below 2**32."""
-    found, at, count = np.unique(ids.astype(np.uint32), return_inverse=True, return_counts=True)
+    if ids.max(initial=0) < 1 << 20:
+        count, at = np.bincount(ids), ids
+        found = np.arange(len(count), dtype=np.uint32)
+    else:
+        found, at, count = np.unique(ids.astype(np.uint32), return_inverse=True, return_counts=True)
     order = np.argsort(-count, kind="stable")
+    order = order[: np.count_nonzero(count)]
     ranks = np.empty(len(found), np.uint32)
-    ranks[order] = np.arange(len(found), dtype=np.uint32)
+    ranks[order] = np.arange(len(order), dtype=np.uint32)
     rank = ranks[at]
     extra = sum((rank >= np.uint32(1 << bits)).astype(np.uint8) for bits in (8, 16, 24))
     control = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
@@ -65,22 +74,39 @@ def unpack(ranked: np.ndarray, control: np.ndarray, data: np.ndarray, count: int
     return ranked[rank]
 
 
-def _words(text: str) -> list[str]:
-    """The text's words; the whole text if it holds a control character that only Python takes for a space."""
-    return [text] if any(x in text for x in "\x1c\x1d\x1e\x1f") else text.split()
+def _parts(word: str) -> tuple[str, str]:
+    """A word without the marks at its end, and these marks; the tokenizer never joins them to a letter or digit."""
+    stem = word.rstrip(_MARKS)
+    last = stem[-1:]
+    if not last.isalnum() or not (last.isascii() or last.lower().isalpha() and is_normalized("NFC", last)):
+        return word, ""
+    plain = stem.isalpha() and "Σ" not in stem  # its lower case depends on its place in Python, not in the tokenizer
+    return stem.lower() if plain else stem, word[len(stem) :]
+
+
+def _is_settled(word: str) -> bool:
+    """Whether a word is one run of letters that the tokenizer takes as it is, without changing any."""
+    return word.isalpha() and word == word.lower() and (word.isascii() or is_normalized("NFC", word))
 
 
 class WordEncoder:
-    """Encodes texts word by word, for a tokenizer whose tokens never reach across white space.
+    """Encodes texts word by word, for a BPE tokenizer that ignores case, cuts texts at white space and around runs of
+    letters, and marks the ends of words.
 
-    Texts repeat most of their words, so a worker keeps the ids of the first ones that it meets.
+    Texts repeat most of their words, so a worker remembers the ids of words, and those of words without
+    the marks at their end. Either memory starts anew when it is full.
     """
 
     _loaded: dict[str, WordEncoder] = {}
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.words, self.stems = Tokenizer.from_file(path), {}, {"": b""}
+        mark, size = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab_size()
+        self.is_last = np.array([self.tokenizer.id_to_token(x).endswith(mark) for x in range(size)])
+        self.merges = Tokenizer(self.tokenizer.model)  # spares settled words the steps that prepare a text
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
 
     @classmethod
     def load(cls, path: str) -> WordEncoder:
@@ -89,40 +115,53 @@ class WordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """The words' ids. Many words are encoded as one text, with a sign between them that none contains."""
-        plain = [x for x in words if _SIGN not in x]
-        (sign,) = self.tokenizer.encode(_SIGN, add_special_tokens=False).ids
-        for start in range(0, len(plain), 1000):
-            some = plain[start : start + 1000]
-            (found,) = self.tokenizer.encode_batch_fast([f" {_SIGN} ".join(some)], add_special_tokens=False)
+    def _ids(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word's ids, packed. Settled words are encoded many at a time."""
+        words = list(words)
+        settled = list(filter(_is_settled, words))
+        for start in range(0, len(settled), 1000):
+            some = settled[start : start + 1000]
+            (found,) = self.merges.encode_batch_fast([" ".join(some)], add_special_tokens=False)
             ids = np.array(found.ids, np.uint32)
-            cuts = (4 * np.flatnonzero(ids == sign)).tolist()
-            packed = ids.tobytes()
-            yield from zip(some, (packed[a:b] for a, b in zip([0, *(x + 4 for x in cuts)], [*cuts, len(packed)], strict=True)), strict=True)
-        for word in set(words).difference(plain):
-            yield word, np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()
+            yield from zip(some, (packed[a:b] for a, b in zip([0, *ends], ends)), strict=True)
+        others = list(set(words).difference(settled))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            yield word, np.array(found.ids, np.uint32).tobytes()
 
-    def encode(self, texts: Iterable[str | None], at_once: int = 1 << 22) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array, at_once: int = 1 << 23) -> Iterator[np.ndarray]:
         """The ids of each text; none for a missing one."""
-        held, size = [], 0
-        for text in texts:
-            held.append(_words(text or ""))
-            size += len(text or "")
-            if size > at_once:
-                yield from self._encode(held)
-                held, size = [], 0
-        yield from self._encode(held)
-
-    def _encode(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
-        new = list(set().union(*texts).difference(self.known))
-        ids, known = dict(self._ids(new)), self.known
-        if len(known) + len(ids) <= REMEMBERED:
-            known.update(ids)
-        else:
-            known = {x: known[x] if x in known else ids[x] for x in set().union(*texts)}
-        for words in texts:
-            yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
+        texts = pc.fill_null(texts, "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy()) // at_once
+        cuts = [*np.flatnonzero(np.diff(group, prepend=-1)), len(texts)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            yield from self._encode(texts.slice(start, end - start))
+
+    def _encode(self, texts: pa.Array) -> list[np.ndarray]:
+        alone = pc.match_substring_regex(texts, _NO_SPACE)
+        words = pc.utf8_split_whitespace(pc.if_else(alone, "", texts))
+        coded = words.flatten().dictionary_encode()
+        found = self._word_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        at, size = coded.indices.to_numpy(), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        long = size[at]
+        ends = np.cumsum(np.append(0, long))
+        moved = (np.cumsum(size) - size)[at] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.arange(ends[-1]) + np.repeat(moved, long)]
+        encoded = np.split(ids, ends[words.offsets.to_numpy()[1:-1] - words.offsets[0].as_py()])
+        for k in np.flatnonzero(alone):
+            encoded[k] = np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32)
+        return encoded
+
+    def _word_ids(self, found: list[str]) -> list[bytes]:
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        if len(self.stems) > REMEMBERED:
+            self.stems = {"": b""}
+        words, stems = self.words, self.stems
+        new = {x: _parts(x) for x in found if x not in words}
+        stems.update(self._ids({x for pair in new.values() for x in pair}.difference(stems)))
+        words.update((x, stems[stem] + stems[marks] if marks else stems[stem]) for x, (stem, marks) in new.items())
+        return [words[x] for x in found]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", end: int = END) -> None:
@@ -149,7 +188,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_column: str = "d
             if not batch.num_rows:
                 continue
             part = batch.column(2)[0].as_py()
-            for doc, found in zip(batch.column(0).to_pylist(), encoder.encode(x.as_py() for x in batch.column(1)), strict=True):
+            for doc, found in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
                 docs.append(doc)
                 ids.append(np.append(found, np.uint32(end)))
                 held += len(ids[-1])
