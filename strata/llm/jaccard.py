@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.shingles import mix, shingle_sets
-from strata.llm.store import merged_array, saved, sorted_groups
+from strata.llm.store import hand_over_by_size, merged_array, saved, sorted_groups
 
 #: Two documents are linked if they share at least this many hundredths of their joint shingles.
 PERCENT = 75
@@ -48,6 +48,7 @@ def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     words have no shingles and are linked with nothing. Rows that repeat an id are kept. A row without
     an id takes part in links, but never names a component. Other columns are ignored.
     """
+    hand_over_by_size(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = docs.select("text")
     described = saved(_described(docs, _rarity(texts), percent), "shingle_sets")
@@ -303,7 +304,8 @@ def _links(texts: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
             if (moved := lowest != np.arange(len(node))).any():
                 yield pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(node[lowest[moved]])], ["a", "b"])
 
-    sets = texts.mapInArrow(wanted_sets, "node bigint, shingles binary").dropDuplicates(["node"])
+    # dealt out first, so that sets are sorted for this only where no texts are read
+    sets = texts.mapInArrow(wanted_sets, "node bigint, shingles binary").repartition("node").dropDuplicates(["node"])
     rows = blocks.distinct().join(sets, "node").select("block", "node", "shingles")
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a bigint, b bigint")
 

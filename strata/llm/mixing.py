@@ -122,11 +122,13 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", **settings) -> D
 
     Rows that share an id, and those without one, all take the most copies that any of them got.
     """
-    copies = mixed_copies(docs, id_column=id_column, **settings).groupBy(F.col(id_column).alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), docs[id_column].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    copies = mixed_copies(docs, id_column=id_column, **settings).groupBy(F.col(id_column).alias("id")).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"))  # keeps the columns' names apart from those here
+    taken = rows.join(copies.where("copies > 0"), F.col("row")[id_column].eqNullSafe(F.col("id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The mix over the folder's ``documents`` table."""
-    return mixed_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+    mix = mixed_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

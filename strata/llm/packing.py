@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.store import saved
+from strata.llm.store import hand_over_by_size, saved
 from strata.llm.tokens import END, WordEncoder
 
 #: Tokens of a sequence.
@@ -98,6 +98,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col
     ``tokenizer`` is a file that ``WordEncoder`` takes. Missing texts count as empty and have their end alone.
     Rows without an id, and those that repeat one, are documents of their own. Other columns don't matter.
     """
+    hand_over_by_size(docs.sparkSession)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     encoded = _encoded(rows, tokenizer, end)
 

@@ -122,17 +122,17 @@ def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     kind. Random strings are added where no known form lies. A missing text has no secrets. A column
     of ``docs`` named ``secrets`` is replaced; all others stay.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    out = docs.drop("secrets")
-    known = []
-    for place, form in enumerate(FORMS):
-        known.append(_spans(F.filter(_found(text, form.pattern), _long_enough(form)), place, form.kind))
-    out = out.withColumn("_known", F.concat(*known))
-    more = []
-    for place, x in enumerate(ALPHABETS, len(FORMS)):
-        more.append(_spans(F.filter(_found(text, x.pattern), _unknown(x)), place, x.kind))
-    ordered = F.array_sort(F.concat("_known", *more))
-    return out.withColumn("secrets", F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))).drop("_known")
+    return _scanned(docs, text_column).select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "secrets"], "secrets")
+
+
+def _scanned(docs: DataFrame, text_column: str) -> DataFrame:
+    """The rows of ``docs`` as ``row``, and their ``secrets``."""
+    text = F.coalesce(F.col("row")[text_column], F.lit(""))
+    known = [_spans(F.filter(_found(text, x.pattern), _long_enough(x)), place, x.kind) for place, x in enumerate(FORMS)]
+    rows = docs.select(F.struct("*").alias("row")).withColumn("known", F.concat(*known))
+    more = [_spans(F.filter(_found(text, x.pattern), _unknown(x)), place, x.kind) for place, x in enumerate(ALPHABETS, len(FORMS))]
+    ordered = F.array_sort(F.concat("known", *more))
+    return rows.select("row", F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("secrets"))
 
 
 def _long_enough(form: Form) -> Callable[[Column], Column]:
@@ -143,7 +143,7 @@ def _unknown(alphabet: Alphabet) -> Callable[[Column], Column]:
     """Whether a candidate is random, not on the allow list and clear of known forms."""
 
     def test(s: Column) -> Column:
-        met = F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+        met = F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
         free = ~s["match"].rlike(ALLOWED) & ~s["match"].rlike(WORDS) & ~met
         return F.when(free, _random(s["match"], alphabet.characters, alphabet.bits)).otherwise(False)
 
@@ -156,20 +156,19 @@ def _spans(found: Column, place: int, kind: str) -> Column:
 
 def mask_secrets(docs: DataFrame, text_column: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with each secret, or run of overlapping ones, replaced by a mask; missing texts stay so."""
+    text = F.col("row")[text_column]
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
 
     def cut(state: Column, span: Column) -> Column:
-        piece = F.substring(F.col(text_column), state["at"] + 1, span["start"] - state["at"])
+        piece = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         more = F.when(span["start"] >= state["at"], F.concat(state["pieces"], F.array(piece))).otherwise(state["pieces"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), more.alias("pieces"))
 
     def whole(state: Column) -> Column:
-        rest = F.substring(F.col(text_column), state["at"] + 1, F.length(text_column))
-        return F.concat_ws(mask, F.concat(state["pieces"], F.array(rest)))
+        return F.concat_ws(mask, F.concat(state["pieces"], F.array(F.substring(text, state["at"] + 1, F.length(text)))))
 
-    scanned = scan_secrets(docs, text_column)
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, whole)).otherwise(F.col(text_column))
-    return scanned.withColumn(text_column, masked).select(*[c for c in docs.columns if c != "secrets"], *(["secrets"] if "secrets" in docs.columns else []))
+    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, whole)).otherwise(text)
+    return _scanned(docs, text_column).select(*[masked.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _count(kind: str) -> Column:

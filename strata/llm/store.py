@@ -6,11 +6,16 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import new_run_dir
 
 
+def hand_over_by_size(spark: SparkSession, size: str = "4m") -> None:
+    """Have the session give rows to Python in batches of a few MB. By default it counts rows, however long their texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared work folder and read it back, so that no later job repeats its work.
 

@@ -129,7 +129,7 @@ class WordEncoder:
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             yield word, np.array(found.ids, np.uint32).tobytes()
 
-    def encode(self, texts: pa.Array, at_once: int = 1 << 23) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array, at_once: int = 1 << 22) -> Iterator[np.ndarray]:
         """The ids of each text; none for a missing one."""
         texts = pc.fill_null(texts, "")
         group = np.cumsum(pc.binary_length(texts).to_numpy()) // at_once

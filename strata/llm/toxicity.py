@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
-from strata.llm.store import saved
+from strata.llm.store import hand_over_by_size, saved
 
 #: Labelled rows that a model is fitted on, about; all of them if there are fewer.
 SAMPLE = 20_000
@@ -160,6 +160,7 @@ class ToxicityModel:
 
         Missing and empty texts are scored by features of zero. Columns of these names are replaced.
         """
+        hand_over_by_size(docs.sparkSession)
         kept = [c for c in keep or docs.columns if c not in ("score", "predicted")]
         if not self.stages:
             values = _features({})(text_column)

@@ -15,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.store import saved
+from strata.plans.reviews import settled_reviews
+
 #: A host is blocked if its share of bad pages is above LIMIT by Z posterior standard deviations.
 LIMIT, Z = 0.5, 1.645
 #: Second-level labels under which two-letter country domains register names.
@@ -84,14 +87,14 @@ def host_reputation(labelled: DataFrame, host_column: str = "host", bad_column:
     """
     pages = labelled.select(F.coalesce(host_column, F.lit("")).alias("host"), F.col(bad_column).cast("int").alias("bad"))
     hosts = pages.where("bad is not null and host != ''").groupBy("host").agg(F.sum("bad").alias("bad"), F.count("*").alias("pages"))
-    hosts = hosts.withColumns(_levels(F.col("host")))
+    hosts = saved(hosts.withColumns(_levels(F.col("host"))), "host_counts")  # read again for each level
     sums = [F.sum("bad").alias("bad"), F.sum("pages").alias("pages")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     # one bad and one good page more, so that no prior is certain
     everything = suffixes.agg(((F.sum("bad") + 1) / (F.sum("pages") + 2)).alias("prior"))
-    suffix_rates = _shrunk(suffixes.crossJoin(F.broadcast(everything)), "suffix", None)
-    domain_rates = _shrunk(domains.join(suffix_rates.select("suffix", F.col("rate").alias("prior")), "suffix"), "domain", "suffix")
+    suffix_rates = saved(_shrunk(suffixes.crossJoin(F.broadcast(everything)), "suffix", None), "suffix_rates")
+    domain_rates = saved(_shrunk(domains.join(suffix_rates.select("suffix", F.col("rate").alias("prior")), "suffix"), "domain", "suffix"), "domain_rates")
     rates = _shrunk(hosts.join(domain_rates.select("domain", F.col("rate").alias("prior")), "domain"), "host", "domain")
     error = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("weight") + 1))
     return rates.select("host", "rate", (F.col("rate") - Z * error).alias("low"), (F.col("rate") + Z * error).alias("high"))
@@ -105,31 +108,22 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule] = ()
     urls and urls without ``://`` have an empty host and path, which no rule fits. Columns of ``pages``
     with these names are replaced; repeated rows are judged alike.
     """
-    kept = pages.drop("host", "path", "rule", "verdict", "reputation")
-    judged = kept.withColumns({"host": host_of(kept[url_column]), "path": path_of(kept[url_column])})
+    added = ["host", "path", "rule", "verdict", "reputation"]
+    judged = pages.select(F.struct("*").alias("row"), host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path"))
     rule = verdict = F.lit(None).cast("string")
     for x in sorted(rules, key=lambda x: len(x.host + x.path)):
         fits = F.concat(F.lit("."), "host").endswith("." + x.host) & F.col("path").startswith(x.path)
         rule, verdict = F.when(fits, x.host + x.path).otherwise(rule), F.when(fits, x.verdict).otherwise(verdict)
-    blocked = host_reputation(labelled).select("host", F.col("rate").alias("reputation"), (F.col("low") > LIMIT).alias("_blocked"))
-    return judged.join(blocked, "host", "left").select(
-        *kept.columns, "host", "path", rule.alias("rule"),
-        F.coalesce(verdict, F.when(F.col("_blocked"), "block").otherwise("allow")).alias("verdict"), "reputation",
+    known = host_reputation(labelled).select("host", F.col("rate").alias("reputation"), (F.col("low") > LIMIT).alias("blocked"))
+    return judged.join(known, "host", "left").select(
+        *[F.col("row")[c].alias(c) for c in pages.columns if c not in added], "host", "path", rule.alias("rule"),
+        F.coalesce(verdict, F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict"), "reputation",
     )
 
 
-def looks_spoiled(html: Column) -> Column:
-    """Whether the visible text of a page is mostly decorated or shouted words; null without words.
-
-    These weak labels stand in for reviewed pages where a table has none.
-    """
-    text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
-    words = F.regexp_count(text, F.lit(r"[^\s]+"))
-    return F.when(words > 0, 4 * F.regexp_count(text, F.lit(r"[%*$#&!]{2,}|&amp;&amp;")) > words)
-
-
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts for every url of the folder's ``pages`` table, with reputations from its pages' texts."""
-    pages = spark.read.parquet(f"{folder}/pages.parquet")
-    labelled = pages.select(host_of(F.col("url")).alias("host"), looks_spoiled(F.col("html")).alias("bad"))
-    return judge_urls(pages.select("page_id", "url"), labelled, PAGE_RULES).drop("url")
+    """Verdicts for every url of the folder's ``pages`` table, with reputations from people's reviews of pages."""
+    reviewed = settled_reviews(spark.read.parquet(f"{folder}/url_reviews.parquet"))
+    labelled = reviewed.select("host", (F.col("outcome") == "bad").alias("bad"))
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return judge_urls(pages, labelled, PAGE_RULES).drop("url")
