@@ -4,45 +4,51 @@ versions, and four policies for new columns (add, rescue, fail, ignore).
 Columns bind by header name, not position: each file's header (trimmed, ignoring case) says
 which field holds which column, so reordered or re-spelled headers still load correctly.
 
-Plan. Each landed file is read whole (``wholetext``), so a file's header and its lines stay
-in one row: splitting into lines and fields is a generator over that row, with no join and
-no shuffle. Only one row per file (its path, landing time and header) reaches the driver, to
-decide schema versions in landing order. Type inference is one aggregate of per-column flags.
-A file must fit in one task's memory (under 2 GB); split larger exports before landing.
-
-Streaming. The landing folder is read as a stream with ``availableNow``; each micro-batch is
-written to its own ``ingest_batch=<id>`` partition, overwritten whole, so a replayed batch
-(after a failure or a schema-change restart) never duplicates rows. In the add-new-columns
-mode a file with a new column records a new schema version and stops the query; the runner
-restarts it, the batch replays with the wider schema, and no line is lost or read twice.
+Plan. The landing folder is streamed as a list of files; their content is not part of the
+stream. A scan for first lines gives each file's header, and files with the same header are
+read together by Spark's CSV reader, which splits large files over tasks. Only a path, a time
+and a header per file reach the driver. Type inference is one aggregate over all groups.
+
+Streaming. With ``availableNow``, each micro-batch is written to its own ``ingest_batch=<id>``
+partition, overwritten whole, so a replayed batch (after a failure or a schema-change restart)
+never duplicates rows. In the add-new-columns mode a micro-batch with new columns records the
+new schema versions and stops the query; the runner restarts it, the batch replays with the
+wider schema, and no line is lost or read twice.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
-from pyspark.errors import StreamingQueryException
 
 from strata.schemas import sql_type
+from strata.sources.files import EXACT_CSV_OPTIONS
 from strata.sources.records import read_records, write_record
 from strata.streaming.streams import ANY_AGE
 
 INT_RE = r"^-?[0-9]+$"
 DOUBLE_RE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# A comma followed by an even number of quotes up to the end of the line is outside quotes.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 NARROWEST_FIRST = ["int", "bigint", "double", "string"]
 HINT_TYPES = {"int": "int", "integer": "int", "long": "bigint", "bigint": "bigint",
               "double": "double", "string": "string"}
 BATCH_COLUMN = "ingest_batch"
 RESCUED = "_rescued_data"
+# What the file list is streamed from; the content column is never read.
+FILE_LIST = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 ADD_NEW_COLUMNS, RESCUE, FAIL_ON_NEW_COLUMNS, NONE = "addNewColumns", "rescue", "failOnNewColumns", "none"
 
 
 class SchemaChanged(RuntimeError):
-    """A file brought new columns; a new schema version was recorded and the stream stopped."""
+    """Files brought new columns; new schema versions were recorded and the stream stopped."""
 
 
 class NewColumnsError(ValueError):
@@ -91,61 +97,78 @@ class SchemaStore:
         return self.spark.createDataFrame(rows, "version INT, position INT, column_name STRING, data_type STRING")
 
 
-# ---------------------------------------------------------------- parsing
+# ---------------------------------------------------------------- files and headers
 
 
-def _unquote(f: Column) -> Column:
-    inner = f.substr(F.lit(2), F.length(f) - 2)
-    return F.when(f.rlike('^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+@dataclass(frozen=True)
+class LandedFile:
+    """A landed file, the fields of its first line, and no fewer fields than any of its lines has."""
 
+    path: str
+    header: tuple[str, ...]
+    most_fields: int
 
-def split_fields(line: Column) -> Column:
-    """The fields of a CSV line, split on commas outside quotes, quotes removed."""
-    return F.transform(F.split(line, FIELD_SPLIT, -1), _unquote)
 
+def list_files(df: DataFrame) -> DataFrame:
+    """The files behind a folder's frame and when they landed, without reading them."""
+    return df.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("landed"))
 
-def read_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Landed files as rows of (file_path, landed, value = the whole text)."""
-    return _with_file_columns(spark.read.text(path, wholetext=True))
 
+def landed_files(spark: SparkSession, files: DataFrame) -> list[LandedFile]:
+    """The files of a file list with their headers, in landing order; empty files are left out."""
+    order = {r.file: i for i, r in enumerate(sorted(files.collect(), key=lambda r: (r.landed, r.file)))}
+    if not order:
+        return []
+    lines = spark.read.text([unquote(f) for f in order]).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value")
+    # a file's first block is read in order by one task, so the first row that is found is line 1
+    header = F.first(F.when(F.col("at") == 0, F.col("value")), ignorenulls=True)
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    found = lines.groupBy("file").agg(header.alias("header"), (F.max(commas) + 1).alias("most")).collect()
+    return [LandedFile(unquote(r.file), tuple(next(csv.reader([r.header]), ())), r.most) for r in sorted(found, key=lambda r: order[r.file])]
 
-def stream_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.format("text").options(**ANY_AGE).option("wholetext", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _with_file_columns(reader.load(landing))
 
+def new_names(header: tuple[str, ...], known: set[str]) -> list[str]:
+    """Names of ``header`` not in ``known``, trimmed, first spelling, in header order."""
+    out, seen = [], set(known)
+    for h in header:
+        if h.strip() and norm(h) not in seen:
+            out.append(h.strip())
+            seen.add(norm(h))
+    return out
 
-def _with_file_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("landed"),
-        "value",
-    )
 
+# ---------------------------------------------------------------- parsing
+
+
+@dataclass(frozen=True)
+class Group:
+    """Files with one header, as read by Spark: a text column ``f<position>`` per header field, and
+    ``line``, the whole line if it has another number of fields."""
 
-def lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty data line: file, header fields (raw and normalized), fields."""
-    all_lines = F.split(F.col("value"), "\n")
-    header = split_fields(F.regexp_replace(F.element_at(all_lines, 1), "\r$", ""))
-    body = F.slice(all_lines, F.lit(2), F.greatest(F.size(all_lines) - 1, F.lit(0)))
-    exploded = files.select(
-        "file_path", "landed",
-        header.alias("hdr_raw"),
-        F.posexplode(body).alias("pos", "line"),
-    ).withColumn("line", F.regexp_replace("line", "\r$", ""))
-    return exploded.where(F.col("line") != "").select(
-        "file_path", "landed", "hdr_raw",
-        F.transform("hdr_raw", lambda h: F.lower(F.trim(h))).alias("hdr_norm"),
-        (F.col("pos") + 2).alias("line_no"),
-        split_fields(F.col("line")).alias("fields"),
-    )
+    rows: DataFrame
+    header: tuple[str, ...]
+    most_fields: int
 
+    def text(self, name: str) -> Column:
+        """The text of column ``name``; NULL if it is empty or the files lack it."""
+        at = next((i for i, h in enumerate(self.header) if norm(h) == norm(name)), None)
+        return F.lit(None).cast("string") if at is None else F.nullif(F.col(f"f{at}"), F.lit(""))
 
-def raw_value(name: str) -> Column:
-    """The text of column ``name`` in a line, by its header position; NULL if absent or empty."""
-    idx = F.array_position(F.col("hdr_norm"), F.lit(norm(name))).cast("int")
-    return F.nullif(F.when(idx > 0, F.try_element_at(F.col("fields"), idx)), F.lit(""))
+
+def read_groups(spark: SparkSession, files: list[LandedFile]) -> list[Group]:
+    """The files' data lines, read together where the headers are equal. Lines without any text are skipped."""
+    same = defaultdict(list)
+    for f in files:
+        same[f.header].append(f)
+    return [
+        Group(
+            spark.read.options(**EXACT_CSV_OPTIONS, header="true", columnNameOfCorruptRecord="line")
+            .schema(", ".join(f"f{i} STRING" for i in range(len(header))) + ", line STRING")
+            .csv([f.path for f in group]),
+            header, max(f.most_fields for f in group))
+        for header, group in same.items()
+    ]
 
 
 def convert(raw: Column, type_name: str) -> Column:
@@ -158,83 +181,59 @@ def convert(raw: Column, type_name: str) -> Column:
     return raw
 
 
-def typed(line_rows: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    return line_rows.select(*[convert(raw_value(n), t).cast(t).alias(n) for n, t in columns])
+def typed(group: Group, columns: list[tuple[str, str]], rescue: bool = False) -> DataFrame:
+    values = [convert(group.text(n), t).cast(t).alias(n) for n, t in columns]
+    return group.rows.select(*values, *([rescued_data(group, columns).alias(RESCUED)] if rescue else []))
+
+
+def rescued_data(group: Group, columns: list[tuple[str, str]]) -> Column:
+    """JSON object of the values a fixed schema cannot hold: fields of header columns outside
+    the schema (keyed by the header as written), schema values that do not convert, and fields
+    beyond the header (keyed ``_c<position>``). NULL when nothing is rescued."""
+    types, used, found = {norm(n): t for n, t in columns}, set(), []
+    for i, name in enumerate(group.header):
+        raw = F.nullif(F.col(f"f{i}"), F.lit(""))
+        lost = raw.isNotNull()
+        if norm(name) in types and norm(name) not in used:
+            lost &= convert(raw, types[norm(name)]).isNull()
+            used.add(norm(name))
+        found.append(F.when(lost, F.struct(F.lit(name).alias("k"), raw.alias("v"))))
+    entries = F.array(*found)
+    width = len(group.header)
+    if group.most_fields > width:
+        names = [f"f{i}" for i in range(group.most_fields)]
+        line = F.from_csv("line", ", ".join(f"{n} STRING" for n in names), EXACT_CSV_OPTIONS)
+        beyond = F.transform(F.slice(F.array(*[line[n] for n in names]), width + 1, len(names)), lambda v, i: F.when(
+            v != "", F.struct(F.concat(F.lit("_c"), (i + width).cast("string")).alias("k"), v.alias("v"))))
+        entries = F.concat(entries, F.when(F.col("line").isNotNull(), beyond).otherwise(F.array()))
+    entries = F.filter(entries, lambda e: e.isNotNull())
+    # objects of one entry each, joined without their braces, as two header fields may share a name
+    body = F.array_join(F.transform(entries, lambda e: F.regexp_extract(F.to_json(F.create_map(e["k"], e["v"])), r"(?s)^\{(.*)\}$", 1)), ",")
+    return F.when(F.size(entries) > 0, F.concat(F.lit("{"), body, F.lit("}")))
 
 
-def infer_types(line_rows: DataFrame, names: list[str]) -> dict[str, str]:
+def infer_types(groups: list[Group], names: list[str]) -> dict[str, str]:
     """The narrowest of int, bigint, double, string converting every non-empty value."""
     if not names:
         return {}
-    aggs = []
-    for i, n in enumerate(names):
-        raw = raw_value(n)
-        for t in NARROWEST_FIRST[:-1]:
-            aggs.append(F.bool_and(raw.isNull() | convert(raw, t).isNotNull()).alias(f"c{i}_{t}"))
-    row = line_rows.agg(*aggs).collect()[0]
-    out = {}
-    for i, n in enumerate(names):
-        out[n] = next((t for t in NARROWEST_FIRST[:-1] if row[f"c{i}_{t}"] in (True, None)), "string")
-    return out
+    texts = reduce(DataFrame.union, [g.rows.select(*[g.text(n).alias(f"c{i}") for i, n in enumerate(names)]) for g in groups])
+    row = texts.agg(*[
+        F.bool_and(F.col(f"c{i}").isNull() | convert(F.col(f"c{i}"), t).isNotNull()).alias(f"c{i}_{t}")
+        for i in range(len(names)) for t in NARROWEST_FIRST[:-1]
+    ]).first()
+    return {n: next((t for t in NARROWEST_FIRST[:-1] if row[f"c{i}_{t}"] in (True, None)), "string") for i, n in enumerate(names)}
 
 
-def headers(files: DataFrame) -> list[tuple[str, object, list[str]]]:
-    """(path, landed, header fields) per file, in landing order: one row per file."""
-    first = split_fields(F.regexp_replace(F.substring_index(F.col("value"), "\n", 1), "\r$", ""))
-    rows = files.select("file_path", "landed", first.alias("h")).collect()
-    return sorted(((r[0], r[1], list(r[2])) for r in rows), key=lambda r: (r[1], r[0]))
-
-
-def new_names(header: list[str], known: set[str]) -> list[str]:
-    """Names of ``header`` not in ``known``, trimmed, first spelling, in header order."""
-    out, seen = [], set(known)
-    for h in header:
-        if h.strip() and norm(h) not in seen:
-            out.append(h.strip())
-            seen.add(norm(h))
-    return out
-
-
-def infer_schema(spark: SparkSession, files: DataFrame, hints: str | None = None) -> list[tuple[str, str]]:
+def infer_schema(spark: SparkSession, files: list[LandedFile], hints: str | None = None) -> list[tuple[str, str]]:
     """Columns in order of first appearance over the files in landing order, each typed as the
     narrowest type converting all its values; hints override types by name, ignoring case."""
     names: list[str] = []
-    for _, _, h in headers(files):
-        names += new_names(h, {norm(n) for n in names})
-    types = infer_types(lines(files), names)
-    hinted = parse_hints(hints)
+    for f in files:
+        names += new_names(f.header, {norm(n) for n in names})
+    types, hinted = infer_types(read_groups(spark, files), names), parse_hints(hints)
     return [(n, hinted.get(norm(n), types[n])) for n in names]
 
 
-def rescued_data(columns: list[tuple[str, str]]) -> Column:
-    """JSON object of the values a fixed schema cannot hold: fields of header columns outside
-    the schema (keyed by the header as written), schema values that do not convert, and fields
-    beyond the header (keyed ``_c<position>``). NULL when nothing is rescued."""
-    kinds = F.create_map(*[x for n, t in columns for x in (F.lit(norm(n)), F.lit(t))])
-    fields, hdr_raw, hdr_norm = F.col("fields"), F.col("hdr_raw"), F.col("hdr_norm")
-
-    def entry(i: Column) -> Column:
-        v = F.element_at(fields, i + 1)
-        in_header = i < F.size(hdr_raw)
-        hn = F.when(in_header, F.element_at(hdr_norm, i + 1))
-        kind = F.try_element_at(kinds, hn)
-        used = F.array_position(hdr_norm, hn) == i + 1
-        converts = (
-            F.when(kind.isin("int", "bigint"), v.rlike(INT_RE) & v.try_cast("bigint").isNotNull()
-                   & ((kind == "bigint") | v.try_cast("int").isNotNull()))
-            .when(kind == "double", v.rlike(DOUBLE_RE))
-            .otherwise(F.lit(True))
-        )
-        keep = (v != "") & (~in_header | kind.isNull() | ~used | ~converts)
-        key = F.when(in_header, F.element_at(hdr_raw, i + 1)).otherwise(F.concat(F.lit("_c"), i.cast("string")))
-        return F.struct(key.alias("k"), v.alias("v"), keep.alias("keep"))
-
-    entries = F.filter(F.transform(F.sequence(F.lit(0), F.size(fields) - 1), entry), lambda e: e["keep"])
-    pairs = F.transform(entries, lambda e: F.to_json(F.create_map(e["k"], e["v"])))
-    body = F.array_join(F.transform(pairs, lambda p: p.substr(F.lit(2), F.length(p) - 2)), ",")
-    return F.when(F.size(entries) > 0, F.concat(F.lit("{"), body, F.lit("}")))
-
-
 # ---------------------------------------------------------------- the ingestion job
 
 
@@ -252,12 +251,16 @@ def read_ingested(spark: SparkSession, path: str, store: SchemaStore, rescue: bo
     return spark.read.schema(full).parquet(path).select(*[f.name for f in schema.fields])
 
 
-def _write_batch(line_rows: DataFrame, columns, path: str, batch_id: int, rescue: bool) -> None:
-    out = typed(line_rows, columns)
-    if rescue:
-        out = line_rows.select(*[convert(raw_value(n), t).cast(t).alias(n) for n, t in columns],
-                               rescued_data(columns).alias(RESCUED))
-    out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+def _record_new_columns(spark: SparkSession, store: SchemaStore, files: list[LandedFile]) -> list[str]:
+    """A schema version for each file that brings new columns, typed by that file's values; their names."""
+    columns, added = store.latest(), []
+    for f in files:
+        if names := new_names(f.header, {norm(n) for n, _ in columns}):
+            types = infer_types(read_groups(spark, [f]), names)
+            columns = columns + [(n, types[n]) for n in names]
+            store.add(columns)
+            added += names
+    return added
 
 
 def ingest(spark: SparkSession, landing: str, schema_location: str, path: str, checkpoint: str,
@@ -273,37 +276,29 @@ def ingest(spark: SparkSession, landing: str, schema_location: str, path: str, c
     """
     store = SchemaStore(spark, schema_location)
     if store.latest() is None:
-        store.add(list(schema) if schema else infer_schema(spark, read_files(spark, landing), hints))
+        store.add(list(schema) if schema else infer_schema(spark, landed_files(spark, list_files(spark.read.format("binaryFile").load(landing))), hints))
     state: dict = {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            columns = store.latest()
-            known = {norm(n) for n, _ in columns}
-            files = headers(batch)
-            if mode in (ADD_NEW_COLUMNS, FAIL_ON_NEW_COLUMNS):
-                for i, (file_path, _, header) in enumerate(files):
-                    added = new_names(header, known)
-                    if not added:
-                        continue
-                    if mode == FAIL_ON_NEW_COLUMNS:
-                        state["new_column"] = added[0]
-                        raise NewColumnsError(f"new column {added[0]!r} in {file_path}")
-                    earlier = [f[0] for f in files[:i]]
-                    _write_batch(lines(batch.where(F.col("file_path").isin(earlier))), columns, path, batch_id, False)
-                    types = infer_types(lines(batch.where(F.col("file_path") == file_path)), added)
-                    store.add(columns + [(n, types[n]) for n in added])
-                    state["evolved"] = True
-                    raise SchemaChanged(f"new columns {added} in {file_path}; restart to continue")
-            _write_batch(lines(batch), columns, path, batch_id, mode == RESCUE)
-        finally:
-            batch.unpersist()
-
+        files, columns = landed_files(spark, batch), store.latest()
+        known = {norm(n) for n, _ in columns}
+        if mode == FAIL_ON_NEW_COLUMNS and (new := [(n, f.path) for f in files for n in new_names(f.header, known)]):
+            state["new_column"] = new[0][0]
+            raise NewColumnsError(f"new column {new[0][0]!r} in {new[0][1]}")
+        if mode == ADD_NEW_COLUMNS and (added := _record_new_columns(spark, store, files)):
+            state["evolved"] = True
+            raise SchemaChanged(f"new columns {added}; restart to continue")
+        empty = spark.createDataFrame([], table_schema(columns, mode == RESCUE))
+        rows = reduce(DataFrame.union, [typed(g, columns, mode == RESCUE) for g in read_groups(spark, files)] or [empty])
+        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+
+    reader = spark.readStream.format("binaryFile").schema(FILE_LIST).options(**ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     while True:  # each restart follows a new schema version, so files with finitely many columns end it
         state.clear()
         q = (
-            stream_files(spark, landing, max_files_per_trigger).writeStream
+            list_files(reader.load(landing)).writeStream
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .foreachBatch(process)

@@ -110,6 +110,26 @@ def test_rescue_and_ignore(spark):
     assert Counter(tuple(x) for x in ignored.collect()) == python_rows(FIRST + LATER, fixed)
 
 
+def test_a_large_file_is_read_by_several_tasks(spark):
+    r = Run(spark, "large")
+    r.land([("big file, 50%.csv", "Country,Citizens\n" + "Alba,1\n" * 40_000, 1_600_000_000)])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        (group,) = I.read_groups(spark, I.landed_files(spark, I.list_files(spark.read.format("binaryFile").load(r.landing))))
+        assert group.rows.rdd.getNumPartitions() > 3
+        assert group.rows.count() == 40_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_repeated_header_is_a_data_line(spark):
+    r = Run(spark, "repeated")
+    r.land([("a.csv", "Country,Citizens\nCountry,Citizens\n\nAlba,5\n", 1_600_000_000)])
+    found = I.read_ingested(spark, r.path, r.ingest(spark, I.NONE, schema=[("Country", "string"), ("Citizens", "bigint")]))
+    assert Counter(map(tuple, found.collect())) == Counter([("Country", None), ("Alba", 5)])
+
+
 def test_fail_on_new_columns_keeps_table_and_schema(spark):
     fixed = [("Country", "string"), ("Citizens", "bigint")]
     r = Run(spark, "fail")
