@@ -1,24 +1,21 @@
 """Versioned tables: numbered, timestamped changes kept beside the data, with reads as of a
 version or a time, restore, retention and compaction.
 
-Layout under the table's root folder (``_history`` is hidden from plain Parquet readers):
-
-* ``_history/audit/<version>.json``  one small record per version: when, what operation,
-  where its files are, the schema after it, and the rows it added and removed. It is created
-  only if absent, so two writers cannot both commit the same version number.
-* ``_history/data/<version>-<id>``  the version's files. A *base* version (create, convert,
-  restore, optimize) holds the full rows. Any other version holds only its net change: the
-  distinct rows it added or removed with a signed multiplicity ``_n``, so an update is one
-  removal plus one addition and duplicate rows need no key.
-  An adopted folder's version 0 lists the Parquet files that the folder held, in place of rows.
-* ``_history/expiry/<version>.json``  one record per expiry: the version that became the
-  oldest readable one and the full copy of it that serves as its base.
-
-Reading version ``v`` takes the latest base at or before ``v`` and the net changes after it,
-sums ``_n`` per distinct row and repeats each row that many times. Only that sum shuffles;
-the records, a few hundred bytes per version, are the only thing read on the driver. Files
-are written first and the record last, so a failed commit leaves no visible version; a
-retried commit writes a fresh folder and never touches earlier files.
+A table's history is three ordinary Parquet tables under ``<root>/_history``:
+
+* ``baselines``  full copies of the rows of some versions, the first among them.
+* ``changes``    the net change of every other version, partitioned by ``_version``: rows with a
+  signed number of copies ``_n``. An update is one removal plus one addition, so repeated rows
+  need no key.
+* ``audit``      one row per version: when, what operation, the schema after it, and its counts.
+
+Version ``v`` is the latest baseline at or before it plus the changes since. Rows that no change
+removed go from the baseline to the result as they are; only the few whose hash is among the
+removed ones are summed with the changes. Changes add up, so a restore is the negated sum of the
+changes since, and touches no baseline.
+
+Rows are written first, under a commit id of their own, and the audit last, so a failed commit
+leaves no visible version. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -28,17 +25,16 @@ import math
 import uuid
 from datetime import datetime, timedelta, timezone
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
-from strata.sources.records import read_records, write_record
-
-COUNT = "_n"
-ADOPTED = "-adopted"
+COUNT, VERSION, COMMIT = "_n", "_version", "_commit"
 MIN_RETENTION_HOURS = 168
+AUDIT = ("version BIGINT, committed_us BIGINT, operation STRING, commit STRING, is_base BOOLEAN, schema_json STRING, "
+         "rows_added BIGINT, rows_removed BIGINT, row_count BIGINT, tag STRING")
 
 
 class VersionError(LookupError):
@@ -57,12 +53,9 @@ def _utc(ts: datetime) -> datetime:
     return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts.astimezone(timezone.utc)
 
 
-def _micros(ts: datetime) -> int:
-    return int(round(_utc(ts).timestamp() * 1_000_000))
-
-
-def _now() -> datetime:
-    return datetime.now(timezone.utc)
+def micros(ts: datetime | None) -> int:
+    """A time, or now, as microseconds since 1970."""
+    return int(round(_utc(ts or datetime.now(timezone.utc)).timestamp() * 1_000_000))
 
 
 # Rows repeated more often than this are cut into chunks of at most this many copies, and
@@ -97,7 +90,8 @@ def net_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.sum(COUNT).alias(COUNT)).where(F.col(COUNT) != 0)
 
 
-def _aligned(df: DataFrame, schema: StructType) -> DataFrame:
+def aligned(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with the columns and types of ``schema``; columns it lacks read NULL."""
     have = {c.lower(): c for c in df.columns}
     return df.select(*[
         (F.col(have[f.name.lower()]).cast(f.dataType) if f.name.lower() in have else F.lit(None).cast(f.dataType)).alias(f.name)
@@ -115,6 +109,11 @@ def signed(df: DataFrame, sign: int) -> DataFrame:
     return df.withColumn(COUNT, F.lit(sign).cast("bigint"))
 
 
+def _with(schema: StructType, *more: str) -> StructType:
+    types = {COUNT: LongType(), VERSION: LongType(), COMMIT: StringType()}
+    return reduce(lambda s, name: s.add(name, types[name]), more, StructType(list(schema.fields)))
+
+
 class VersionedTable:
     """A table with version history, rooted at a folder."""
 
@@ -122,8 +121,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.meta = f"{self.root}/_history"
-        self._audit_cache: list[dict] | None = None
-        self._expiry_cache: list[dict] | None = None
+        self._cache: dict[str, list[dict]] = {}
 
     # ------------------------------------------------------------ creation
 
@@ -138,150 +136,149 @@ class VersionedTable:
         if cls.exists(spark, root):
             raise HistoryExists(f"{root} already has version history")
         table = cls(spark, root)
-        table._commit_base(df, 0, operation, committed_at, tag, added=None, removed=0)
+        commit = table._write_baseline(df)
+        rows = table._baseline(commit, df.schema).count()
+        table._record([(0, micros(committed_at), operation, commit, True, df.schema.json(), rows, 0, rows, tag)])
         return table
 
     @classmethod
     def adopt(cls, spark: SparkSession, path: str, committed_at: datetime | None = None) -> "VersionedTable":
-        """Start history for an existing Parquet folder: its files become version 0 as they are.
+        """Start history for an existing Parquet folder: its rows are copied once, as version 0.
 
-        Files that other jobs add to the folder later do not belong to the table.
+        The folder's own files stay as they are, and files that other jobs add to it later do not
+        belong to the table.
         """
-        if cls.exists(spark, path):
-            raise HistoryExists(f"{path} already has version history")
-        table = cls(spark, path)
-        folder = spark.read.parquet(table.root)
-        listing = table._new_path(0) + ADOPTED
-        write_record(spark, listing, 0, {"files": [unquote(file) for file in folder.inputFiles()]})
-        n = table._base_rows(listing, folder.schema).count()
-        table._append_audit(0, "CONVERT", committed_at, True, listing, folder.schema, n, 0, n, None)
-        return table
-
-    # ------------------------------------------------------------ metadata
+        return cls.create(spark, path, spark.read.parquet(path), "CONVERT", committed_at)
+
+    # ------------------------------------------------------------ audit
+
+    def _small_table(self, name: str, schema: str) -> list[dict]:
+        """The rows of a table with one row per version or expiry; read once per object."""
+        if name not in self._cache:
+            try:
+                rows = self.spark.read.schema(schema).parquet(f"{self.meta}/{name}").collect()
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []
+            self._cache[name] = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        return self._cache[name]
 
     def entries(self) -> list[dict]:
-        """The audit, one dict per version in version order (a few hundred bytes each).
+        """The audit, one dict per version in version order.
 
-        Read once per object and kept current by this object's own commits; call
-        ``refresh`` to see commits made elsewhere.
+        Kept current by this object's own commits; call ``refresh`` to see commits made elsewhere.
         """
-        if self._audit_cache is None:
-            self._audit_cache = sorted(read_records(self.spark, f"{self.meta}/audit"), key=lambda e: e["version"])
-        return list(self._audit_cache)
+        return list(self._small_table("audit", AUDIT))
+
+    def _expiries(self) -> list[dict]:
+        return self._small_table("expiries", "version BIGINT, commit STRING")
 
     def refresh(self) -> None:
-        self._audit_cache = None
-        self._expiry_cache = None
+        self._cache.clear()
 
-    def _expiries(self) -> list[dict]:
-        if self._expiry_cache is None:
-            self._expiry_cache = read_records(self.spark, f"{self.meta}/expiry")
-        return list(self._expiry_cache)
+    def _record(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, AUDIT).coalesce(1).write.mode("append").parquet(f"{self.meta}/audit")
+        self.refresh()
 
     def current_version(self) -> int:
         return self.entries()[-1]["version"]
 
-    def _entry(self, version: int, entries: list[dict] | None = None) -> dict:
-        entries = entries if entries is not None else self.entries()
-        for e in entries:
+    def _entry(self, version: int) -> dict:
+        for e in self.entries():
             if e["version"] == version:
                 return e
-        raise VersionError(f"version {version} does not exist; versions are 0 to {entries[-1]['version']}")
+        raise VersionError(f"version {version} does not exist; versions are 0 to {self.current_version()}")
 
     def schema_of(self, version: int | None = None) -> StructType:
-        entries = self.entries()
-        e = entries[-1] if version is None else self._entry(version, entries)
+        e = self.entries()[-1] if version is None else self._entry(version)
         return StructType.fromJson(json.loads(e["schema_json"]))
 
     def oldest_readable(self) -> int:
-        exp = self._expiries()
-        return max((x["base_version"] for x in exp), default=0)
-
-    def _plan(self, version: int) -> tuple[StructType, str, list[dict]]:
-        """Schema, base folder and later change entries needed to read ``version``."""
-        entries = self.entries()
-        target = self._entry(version, entries)
-        expiries = self._expiries()
-        floor = max((x["base_version"] for x in expiries), default=0)
-        if version < floor:
-            raise VersionError(f"version {version} has expired; the oldest readable version is {floor}")
-        bases = {e["version"]: e["data_path"] for e in entries if e["is_base"] and e["version"] <= version}
-        for x in expiries:
-            if x["base_version"] <= version:
-                bases[x["base_version"]] = x["base_path"]
-        base_version = max(bases)
-        later = [e for e in entries if base_version < e["version"] <= version]
-        schema = StructType.fromJson(json.loads(target["schema_json"]))
-        return schema, bases[base_version], later
+        return max((x["version"] for x in self._expiries()), default=0)
 
-    # ------------------------------------------------------------ reads
+    def applied_tags(self) -> set[str]:
+        return {e["tag"] for e in self.entries() if e["tag"]}
 
-    def _paths(self, folder: str) -> list[str]:
-        return read_records(self.spark, folder)[0]["files"] if folder.endswith(ADOPTED) else [folder]
+    # ------------------------------------------------------------ stored rows
 
-    def _base_rows(self, folder: str, schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if folder.endswith(ADOPTED):
-            reader = reader.option("basePath", self.root)  # keeps the columns that only folder names hold
-        paths = self._paths(folder)
-        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+    def _baseline(self, commit: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.meta}/baselines/{COMMIT}={commit}")
 
-    def read_counted(self, version: int | None = None, keys: DataFrame | None = None,
-                     key: str | None = None, net: bool = True) -> tuple[DataFrame, StructType]:
-        """Distinct rows of a version with their multiplicity ``_n``.
+    def _write_baseline(self, df: DataFrame) -> str:
+        commit = uuid.uuid4().hex
+        df.write.parquet(f"{self.meta}/baselines/{COMMIT}={commit}")
+        return commit
 
-        With ``keys``/``key``, only rows whose ``key`` is among ``keys`` are read: the semi
-        join runs before the sum, so a change touching few keys reads only those keys' rows.
-        With ``net=False`` the base and change rows come back unsummed, each with its signed
-        ``_n``, for a caller that sums them anyway; that saves one exchange.
-        """
+    def changes(self, after: int, through: int, schema: StructType | None = None) -> DataFrame:
+        """The changes of the versions after one and up to another: rows with ``_n`` and ``_version``."""
+        schema = schema or self.schema_of(through)
+        commits = {e["commit"] for e in self.entries() if after < e["version"] <= through and not e["is_base"]}
+        if not commits:
+            return self.spark.createDataFrame([], _with(schema, COUNT, VERSION))
+        stored = self.spark.read.schema(_with(schema, COUNT, COMMIT, VERSION)).parquet(f"{self.meta}/changes")
+        return stored.where(F.col(COMMIT).isin(*commits) & (F.col(VERSION) > after) & (F.col(VERSION) <= through)).drop(COMMIT)
+
+    def _plan(self, version: int) -> tuple[StructType, DataFrame, list[dict], int]:
+        """Schema and baseline to read ``version`` from, the versions to add, and the baseline's version."""
+        self._entry(version)
+        floor = self.oldest_readable()
+        if version < floor:
+            raise VersionError(f"version {version} has expired; the oldest readable version is {floor}")
+        bases = {e["version"]: e["commit"] for e in self.entries() if e["is_base"]} | {x["version"]: x["commit"] for x in self._expiries()}
+        base = max(v for v in bases if v <= version)
+        later = [e for e in self.entries() if base < e["version"] <= version]
+        schema = self.schema_of(version)
+        return schema, self._baseline(bases[base], schema), later, base
+
+    # ------------------------------------------------------------ reads
+
+    def signed_rows(self, version: int | None = None) -> tuple[DataFrame, StructType]:
+        """The baseline's rows and all later changes, each with its signed ``_n``, not summed yet."""
         version = self.current_version() if version is None else version
-        schema, base_path, later = self._plan(version)
-        cols = [f.name for f in schema.fields]
-        base = self._base_rows(base_path, schema)
-        parts = signed(base, 1)
-        if later:
-            with_n = StructType(list(schema.fields)).add(COUNT, LongType())
-            changes = self.spark.read.schema(with_n).parquet(*[e["data_path"] for e in later])
-            parts = parts.unionByName(changes)
-        if keys is not None:
-            parts = parts.join(keys.select(key).distinct(), key, "left_semi")
-        if not later or not net:
-            return parts, schema
-        only_added = all(e["rows_removed"] == 0 for e in later)
-        counted = parts if only_added else net_counts(parts, cols)
-        return counted.where(F.col(COUNT) > 0), schema
+        schema, base, later, since = self._plan(version)
+        rows = signed(base, 1)
+        return (rows.unionByName(self.changes(since, version, schema).drop(VERSION)) if later else rows), schema
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version with that version's schema, repeated rows kept."""
-        counted, schema = self.read_counted(version)
-        return expand(counted, [f.name for f in schema.fields])
+        version = self.current_version() if version is None else version
+        schema, base, later, since = self._plan(version)
+        cols = [f.name for f in schema.fields]
+        if not later:
+            return base
+        changes = self.changes(since, version, schema)
+        if all(e["rows_removed"] == 0 for e in later):
+            return base.unionByName(expand(changes, cols))
+        key = F.xxhash64(*cols).alias("_key")
+        removed = changes.where(F.col(COUNT) < 0).select(key).distinct()
+        keyed = base.select(*cols, key)
+        moved = signed(keyed.join(removed, "_key", "left_semi").drop("_key"), 1).unionByName(changes.drop(VERSION))
+        left = keyed.join(removed, "_key", "left_anti").select(*cols)
+        return left.unionByName(expand(net_counts(moved, cols).where(F.col(COUNT) > 0), cols))
 
     def read_at(self, ts: datetime) -> DataFrame:
         """The rows of the latest version committed at or before ``ts``."""
         return self.read(self.version_at(ts))
 
     def version_at(self, ts: datetime) -> int:
-        limit = _micros(ts)
-        ok = [e["version"] for e in self.entries() if e["committed_us"] <= limit]
+        ok = [e["version"] for e in self.entries() if e["committed_us"] <= micros(ts)]
         if not ok:
             raise VersionError(f"no version was committed at or before {ts}")
         return max(ok)
 
-    def _audit_frame(self) -> DataFrame:
-        rows = [
-            (e["version"], e["committed_us"], e["operation"], e["rows_added"], e["rows_removed"], e["row_count"])
-            for e in self.entries()
-        ]
-        df = self.spark.createDataFrame(
-            rows, "version BIGINT, committed_us BIGINT, operation STRING, rows_added BIGINT, "
-                  "rows_removed BIGINT, row_count BIGINT")
-        return df.withColumn("committed_at", F.timestamp_micros("committed_us"))
-
     def history(self) -> DataFrame:
         """One row per version: time, operation, rows added and removed, and row count."""
-        return self._audit_frame().select(
-            "version", "committed_at", "operation", "rows_added", "rows_removed", "row_count")
+        return self.spark.createDataFrame([tuple(e.values()) for e in self.entries()], AUDIT).select(
+            "version", F.timestamp_micros("committed_us").alias("committed_at"), "operation", "rows_added", "rows_removed", "row_count")
+
+    def _net_changes(self, version: int) -> DataFrame:
+        """The rows that a version added or removed, with the signed number of their copies."""
+        self._entry(version)
+        if version == 0:
+            return signed(self.read(0), 1)
+        schema = self.schema_of(version)
+        return net_counts(self.changes(version - 1, version, schema), [f.name for f in schema.fields])
 
     def version_changes(self, version: int) -> DataFrame:
         """Rows version ``version`` added and removed against the one before, as ``_change``."""
@@ -295,213 +292,149 @@ class VersionedTable:
 
         One row per distinct table row and unbroken run of versions that hold it equally often:
         the row, ``copies``, ``valid_from`` and ``valid_to``, which is NULL while the run lasts.
-        Columns that a version did not have yet read NULL. Each version's files are read once.
+        Columns that a version did not have yet read NULL. All changes are read at once.
         """
         first, last, schema = self.oldest_readable(), self.current_version(), self.schema_of()
         cols = [f.name for f in schema.fields]
-        with_n = StructType(list(schema.fields)).add(COUNT, LongType())
-        steps = [signed(self.read(first), 1), *map(self._net_changes, range(first + 1, last + 1))]
-        changes = reduce(DataFrame.unionByName, [
-            _aligned(step, with_n).withColumn("valid_from", F.lit(v).cast("bigint")) for v, step in enumerate(steps, first)])
+        start = signed(aligned(self.read(first), schema), 1).withColumn(VERSION, F.lit(first).cast("bigint"))
+        rows = start.unionByName(self.changes(first, last, schema)).withColumnRenamed(VERSION, "valid_from")
         by_version = Window.partitionBy(*cols).orderBy("valid_from")
-        return net_counts(changes, cols + ["valid_from"]).select(
+        return net_counts(rows, cols + ["valid_from"]).select(
             *cols, F.sum(COUNT).over(by_version).alias("copies"), "valid_from",
             (F.lead("valid_from").over(by_version) - 1).alias("valid_to")).where("copies > 0")
 
-    def _net_changes(self, version: int) -> DataFrame:
-        """The distinct rows that a version added or removed, with the signed number of their copies."""
-        e = self._entry(version)
-        schema = StructType.fromJson(json.loads(e["schema_json"]))
-        if not e["is_base"]:
-            with_n = StructType(list(schema.fields)).add(COUNT, LongType())
-            return self.spark.read.schema(with_n).parquet(e["data_path"])
-        if version == 0:
-            return signed(self.read(0), 1)
-        return self._diff(self.read(version), self.read(version - 1), schema)
-
-    def data_files(self, version: int | None = None) -> list[str]:
-        """Folders holding the files a read of ``version`` scans."""
-        version = self.current_version() if version is None else version
-        _, base_path, later = self._plan(version)
-        return [base_path] + [e["data_path"] for e in later]
-
     # ------------------------------------------------------------ commits
 
-    def _new_path(self, version: int) -> str:
-        return f"{self.meta}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
-
-    def _append_audit(self, version, operation, committed_at, is_base, path, schema, added, removed,
-                      row_count, tag) -> None:
-        when = _utc(committed_at or _now())
-        record = {
-            "version": version, "committed_us": _micros(when), "operation": operation,
-            "is_base": is_base, "data_path": path, "schema_json": schema.json(),
-            "rows_added": added, "rows_removed": removed, "row_count": row_count, "tag": tag,
-        }
-        write_record(self.spark, f"{self.meta}/audit", version, record)
-        self.refresh()
-
-    @staticmethod
-    def _diff(new: DataFrame, old: DataFrame, schema: StructType) -> DataFrame:
-        cols = [f.name for f in schema.fields]
-        both = signed(_aligned(new, schema), 1).unionByName(signed(_aligned(old, schema), -1))
-        return net_counts(both, cols)
-
-    def _commit_base(self, df, version, operation, committed_at, tag, added, removed, files: int | None = None):
-        path = self._new_path(version)
-        out = df.repartition(files) if files else df
-        seen = Observation(f"base_{uuid.uuid4().hex[:8]}")
-        out.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
-        n = int(seen.get["n"])
-        added = n if added is None else added
-        self._append_audit(version, operation, committed_at, True, path, df.schema, added, removed, n, tag)
-        return version
-
-    def commit_change(self, diff: DataFrame, operation: str, schema: StructType | None = None,
-                      committed_at: datetime | None = None, tag: str | None = None) -> int:
-        """Commit a net change: rows with a signed multiplicity ``_n`` over ``schema``.
+    def commit_changes(self, changes: DataFrame, versions: list[dict]) -> None:
+        """Commit net changes, rows with ``_n`` and ``_version``, for one or more new versions at once.
 
-        The rows added and removed are counted while the files are written (observed
-        metrics), so committing costs one pass over the change.
+        ``versions`` has for each of them, in order, ``operation``, ``schema`` (after it),
+        ``committed_at`` and ``tag``. All changes are written by one job.
         """
-        entries = self.entries()
-        last = entries[-1]
-        version = last["version"] + 1
-        schema = schema or StructType.fromJson(json.loads(last["schema_json"]))
-        cols = [f.name for f in schema.fields]
-        path = self._new_path(version)
-        seen = Observation(f"change_{uuid.uuid4().hex[:8]}")
+        commit, first = uuid.uuid4().hex, self.current_version() + 1
+        folder = f"{self.meta}/changes/{COMMIT}={commit}"
+        changes.write.partitionBy(VERSION).parquet(folder)
         n = F.col(COUNT)
-        (
-            diff.select(*cols, n.cast("bigint").alias(COUNT))
-            .observe(seen, F.sum(F.when(n > 0, n).otherwise(0)).alias("a"),
-                     F.sum(F.when(n < 0, -n).otherwise(0)).alias("r"))
-            .write.mode("errorifexists").parquet(path)
-        )
-        stats = seen.get
-        added, removed = int(stats.get("a") or 0), int(stats.get("r") or 0)
-        self._append_audit(version, operation, committed_at, False, path, schema, added, removed,
-                           last["row_count"] + added - removed, tag)
+        stored = self.spark.read.schema(_with(StructType(), COUNT, VERSION)).parquet(folder)
+        counts = {r[0]: (r[1], r[2]) for r in stored.groupBy(VERSION).agg(
+            F.sum(F.when(n > 0, n).otherwise(0)), F.sum(F.when(n < 0, -n).otherwise(0))).collect()}
+        rows, total = [], self.entries()[-1]["row_count"]
+        for version, v in enumerate(versions, first):
+            added, removed = counts.get(version, (0, 0))
+            total += added - removed
+            rows.append((version, micros(v.get("committed_at")), v["operation"], commit, False, v["schema"].json(), added, removed, total, v.get("tag")))
+        self._record(rows)
+
+    def _commit(self, diff: DataFrame, operation: str, schema: StructType, committed_at: datetime | None, tag: str | None = None) -> int:
+        version = self.current_version() + 1
+        self.commit_changes(diff.withColumn(VERSION, F.lit(version).cast("bigint")),
+                            [{"operation": operation, "schema": schema, "committed_at": committed_at, "tag": tag}])
         return version
 
-    def applied_tags(self) -> set[str]:
-        return {e["tag"] for e in self.entries() if e["tag"]}
-
     # ------------------------------------------------------------ operations
 
     def append(self, df: DataFrame, operation: str = "WRITE", committed_at: datetime | None = None,
                tag: str | None = None) -> int:
         schema = self.schema_of()
-        cols = [f.name for f in schema.fields]
-        return self.commit_change(net_counts(signed(_aligned(df, schema), 1), cols), operation, schema,
-                                  committed_at, tag)
+        return self._commit(signed(aligned(df, schema), 1), operation, schema, committed_at, tag)
 
     def update(self, predicate, assignments: dict, committed_at: datetime | None = None) -> int:
         """Set columns where ``predicate`` is true; only matching rows enter the change."""
         from strata.operators.tables import update_where
 
-        counted, schema = self.read_counted()
-        cols = [f.name for f in schema.fields]
-        pred = F.expr(predicate) if isinstance(predicate, str) else predicate
-        hit = counted.where(pred)
-        new = update_where(hit.select(*cols, COUNT), predicate, assignments)
-        diff = net_counts(new.unionByName(hit.withColumn(COUNT, -F.col(COUNT))), cols)
-        return self.commit_change(diff, "UPDATE", schema, committed_at)
+        hit, schema = self._matching(predicate)
+        new = update_where(hit, predicate, assignments)
+        diff = net_counts(new.unionByName(hit.withColumn(COUNT, -F.col(COUNT))), [f.name for f in schema.fields])
+        return self._commit(diff, "UPDATE", schema, committed_at)
 
     def delete(self, predicate, committed_at: datetime | None = None) -> int:
         """Remove rows where ``predicate`` is true; a NULL predicate keeps the row."""
-        counted, schema = self.read_counted()
-        pred = F.expr(predicate) if isinstance(predicate, str) else predicate
-        hit = counted.where(pred)
-        return self.commit_change(hit.withColumn(COUNT, -F.col(COUNT)), "DELETE", schema, committed_at)
+        hit, schema = self._matching(predicate)
+        return self._commit(hit.withColumn(COUNT, -F.col(COUNT)), "DELETE", schema, committed_at)
+
+    def _matching(self, predicate) -> tuple[DataFrame, StructType]:
+        """The distinct current rows that a predicate is true for, with ``_n``; only these are summed."""
+        rows, schema = self.signed_rows()
+        hit = rows.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
+        return net_counts(hit, [f.name for f in schema.fields]), schema
 
     def restore(self, version: int, committed_at: datetime | None = None) -> int:
-        """Make ``version``'s rows and schema current again, as a new base version."""
-        old = self.read(version)
-        schema = self.schema_of(version)
+        """Make ``version``'s rows and schema current again, as a new version that undoes the changes since."""
+        self._plan(version)  # raises for versions that cannot be read
         current = self.current_version()
-        both = union_schema(schema, self.schema_of(current))
-        diff = self._diff(old, self.read(current), both).agg(
-            F.sum(F.when(F.col(COUNT) > 0, F.col(COUNT)).otherwise(0)).alias("a"),
-            F.sum(F.when(F.col(COUNT) < 0, -F.col(COUNT)).otherwise(0)).alias("r"),
-        ).collect()[0]
-        return self._commit_base(old, current + 1, "RESTORE", committed_at, None,
-                                 added=int(diff["a"] or 0), removed=int(diff["r"] or 0))
-
-    def stored_bytes(self, version: int | None = None) -> int:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        total = 0
-        for path in (path for folder in self.data_files(version) for path in self._paths(folder)):
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            total += p.getFileSystem(conf).getContentSummary(p).getLength()
-        return total
+        both = union_schema(self.schema_of(version), self.schema_of(current))
+        since = net_counts(self.changes(version, current, both), [f.name for f in both.fields])
+        return self._commit(since.withColumn(COUNT, -F.col(COUNT)), "RESTORE", self.schema_of(version), committed_at)
+
+    def stored_bytes(self) -> int:
+        """Bytes of the files that a read of the current version scans."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        paths = [jvm.org.apache.hadoop.fs.Path(x) for x in self.data_files()]
+        found = [(p.getFileSystem(conf), p) for p in paths]
+        return sum(fs.getContentSummary(p).getLength() for fs, p in found if fs.exists(p))
 
     def optimize(self, target_bytes: int = 128 * 1024 * 1024, committed_at: datetime | None = None) -> int:
-        """Rewrite the current rows into ceil(bytes / target) files as a new base version.
+        """Write the current rows as a baseline of ceil(bytes / target) files, as a new version.
 
         The rows are unchanged, so the version adds and removes nothing.
         """
-        files = max(1, math.ceil(self.stored_bytes() / target_bytes))
-        return self._commit_base(self.read(), self.current_version() + 1, "OPTIMIZE", committed_at, None,
-                                 added=0, removed=0, files=files)
+        files, last = max(1, math.ceil(self.stored_bytes() / target_bytes)), self.entries()[-1]
+        commit = self._write_baseline(self.read().repartition(files))
+        self._record([(last["version"] + 1, micros(committed_at), "OPTIMIZE", commit, True, last["schema_json"], 0, 0, last["row_count"], None)])
+        return last["version"] + 1
 
-    def retention_cutoff(self, retention_hours: float, now: datetime | None = None) -> tuple[int | None, datetime]:
-        cutoff = _utc(now or _now()) - timedelta(hours=retention_hours)
-        ok = [e["version"] for e in self.entries() if e["committed_us"] <= _micros(cutoff)]
-        return (max(ok) if ok else None), cutoff
+    def retention_cutoff(self, retention_hours: float, now: datetime | None = None) -> int | None:
+        """The latest version committed before the retention period, if any."""
+        cutoff = _utc(now or datetime.now(timezone.utc)) - timedelta(hours=retention_hours)
+        return max((e["version"] for e in self.entries() if e["committed_us"] <= micros(cutoff)), default=None)
 
     def retention_preview(self, retention_hours: float = MIN_RETENTION_HOURS,
                           now: datetime | None = None) -> DataFrame:
         """Versions an expiry would make unreadable, with their commit times; changes nothing."""
-        keep, _ = self.retention_cutoff(retention_hours, now)
-        floor = self.oldest_readable()
-        audit = self._audit_frame()
-        keep = -1 if keep is None else keep
-        return audit.where((F.col("version") < keep) & (F.col("version") >= floor)).select("version", "committed_at")
+        keep = self.retention_cutoff(retention_hours, now)
+        return self.history().where((F.col("version") < (-1 if keep is None else keep)) & (F.col("version") >= self.oldest_readable())).select("version", "committed_at")
 
     def expire(self, retention_hours: float = MIN_RETENTION_HOURS, force: bool = False,
                now: datetime | None = None) -> int | None:
         """Make versions older than the retention unreadable, keeping current rows.
 
-        The latest version committed at or before ``now - retention`` is written out in full
-        as the new base, so it and later versions read without the expired changes.
-        Retention under 168 hours is refused unless ``force``. Returns the new oldest version.
+        The latest version committed at or before ``now - retention`` is written out as a baseline,
+        so it and later versions read without the expired changes. Retention under 168 hours is
+        refused unless ``force``. Returns the new oldest version.
         """
         if retention_hours < MIN_RETENTION_HOURS and not force:
             raise RetentionTooShort(
                 f"retention of {retention_hours} hours is under {MIN_RETENTION_HOURS}; pass force=True"
             )
-        keep, _ = self.retention_cutoff(retention_hours, now)
+        keep = self.retention_cutoff(retention_hours, now)
         if keep is None or keep <= self.oldest_readable():
             return keep
         entry = self._entry(keep)
-        if entry["is_base"]:
-            path = entry["data_path"]
-        else:
-            path = f"{self.meta}/data/{keep:08d}-base-{uuid.uuid4().hex[:12]}"
-            self.read(keep).write.mode("errorifexists").parquet(path)
-        record = {"base_version": keep, "base_path": path, "expired_us": _micros(now or _now())}
-        write_record(self.spark, f"{self.meta}/expiry", keep, record)
+        commit = entry["commit"] if entry["is_base"] else self._write_baseline(self.read(keep))
+        self.spark.createDataFrame([(keep, commit)], "version BIGINT, commit STRING").coalesce(1).write.mode("append").parquet(f"{self.meta}/expiries")
         self.refresh()
         return keep
 
+    # ------------------------------------------------------------ folders
+
+    def data_files(self, version: int | None = None) -> list[str]:
+        """Folders holding the files a read of ``version`` scans."""
+        version = self.current_version() if version is None else version
+        _, _, later, since = self._plan(version)
+        commits = {e["version"]: e["commit"] for e in self.entries() if e["is_base"]} | {x["version"]: x["commit"] for x in self._expiries()}
+        return [self._folder(commits[since], None)] + [self._folder(e["commit"], e["version"]) for e in later]
+
+    def _folder(self, commit: str, version: int | None) -> str:
+        return f"{self.meta}/baselines/{COMMIT}={commit}" if version is None else f"{self.meta}/changes/{COMMIT}={commit}/{VERSION}={version}"
+
     def reclaimable_folders(self) -> list[str]:
         """Data folders that no readable version needs any more, after an expiry.
 
         The library never deletes them itself; a storage lifecycle rule or an operator can.
-        Adopted files are never listed.
         """
-        needed = set()
-        for e in self.entries():
-            if self.readable(e["version"]):
-                needed.update(self.data_files(e["version"]))
-        every = {e["data_path"] for e in self.entries()} | {x["base_path"] for x in self._expiries()}
-        return sorted(every - needed)
+        needed = {x for e in self.entries() if self.readable(e["version"]) for x in self.data_files(e["version"])}
+        every = {self._folder(e["commit"], None if e["is_base"] else e["version"]) for e in self.entries()}
+        return sorted((every | {self._folder(x["commit"], None) for x in self._expiries()}) - needed)
 
     def readable(self, version: int) -> bool:
-        try:
-            self._plan(version)
-            return True
-        except VersionError:
-            return False
+        return self.oldest_readable() <= version <= self.current_version()

@@ -20,6 +20,8 @@ from strata.sources.files import load
 
 KEY = "Line_Number"
 SALARY = "Max_Salary_USD"
+# When the employment table was first made; its change batches follow.
+CREATED_AT = datetime(2022, 1, 1, tzinfo=timezone.utc)
 EMPLOYMENT_COLUMN_LIST = ", ".join(EMPLOYMENT_COLUMNS)
 
 
@@ -29,7 +31,7 @@ def replayed_employment(spark: SparkSession, data_dir: str, through_batch: int |
     Invalid changes are written to ``<root>/quarantine`` with their reason.
     """
     root = f"{new_run_dir(spark, 'replay')}/employment"
-    table = VersionedTable.create(spark, root, load(spark, data_dir, "employment"))
+    table = VersionedTable.create(spark, root, load(spark, data_dir, "employment"), committed_at=CREATED_AT)
     changes = load(spark, data_dir, "employment_changes")
     if through_batch is not None:
         changes = changes.where(F.col("batch_no") <= through_batch)

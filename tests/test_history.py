@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.changes import apply_batch, quarantined_changes
+from strata.operators.changes import apply_batch, quarantined_changes, replay_batches
 from strata.operators.history import HistoryExists, RetentionTooShort, VersionError, VersionedTable
 from strata.session import new_run_dir
 
@@ -128,6 +128,46 @@ def test_apply_batch_upsert_delete_and_evolution(spark):
     assert reasons == {5: "unknown_action", 6: "null_key"}
 
 
+def applied(rows, batch):
+    """A batch applied row by row; of several changes to a key the one with the highest id counts."""
+    last = {k: (action, name, n) for _, action, k, name, n in sorted(batch)}
+    out = Counter({row: c for row, c in rows.items() if row[0] not in last})
+    for k, (action, name, n) in last.items():
+        if action == "upsert":
+            out[(k, name, n)] += max(1, sum(c for row, c in rows.items() if row[0] == k))
+    return out
+
+
+def test_batches_replayed_together_equal_batches_applied_alone(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice([1, 2, 2, 3, None]), rng.choice("ab"), rng.choice([0, 1])) for _ in range(14)]
+    batches = [[(20 * b + i, rng.choice(["upsert", "upsert", "delete"]), rng.randint(1, 6), rng.choice("ab"), rng.choice([0, 1])) for i in range(5)] for b in range(7)]
+    states = [Counter(rows)]
+    for batch in batches:
+        states.append(applied(states[-1], batch))
+    day = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    changes = spark.createDataFrame([(b, day + timedelta(days=b), *x) for b, batch in enumerate(batches) for x in batch],
+                                    "batch_no INT, committed_at TIMESTAMP, change_id BIGINT, action STRING, k BIGINT, name STRING, n INT")
+    table = VersionedTable.create(spark, f"{new_run_dir(spark, 'replay')}/t", spark.createDataFrame(rows, SCHEMA), committed_at=day)
+    assert replay_batches(table, changes.where("batch_no < 3"), "k", ["k", "name", "n"]) == [1, 2, 3]
+    assert replay_batches(table, changes, "k", ["k", "name", "n"]) == [4, 5, 6, 7]
+    assert replay_batches(table, changes, "k", ["k", "name", "n"]) == []
+    for version, state in enumerate(states):
+        assert bag(table.read(version)) == state, f"version {version}"
+    for e, before, after in zip(table.entries()[1:], states, states[1:]):
+        assert (e["rows_added"], e["rows_removed"]) == ((after - before).total(), (before - after).total())
+    assert bag(table.read_at(day + timedelta(days=3, hours=1))) == states[4]
+
+
+def test_rows_that_did_not_change_are_not_shuffled(spark):
+    rows = spark.range(1000).selectExpr("id AS k", "'x' AS name", "1 AS n")
+    table = VersionedTable.create(spark, f"{new_run_dir(spark, 'plan')}/t", rows)
+    table.delete("k = 7")
+    kept, _, _ = table.read()._jdf.queryExecution().executedPlan().toString().partition("LeftSemi")
+    assert "LeftAnti" in kept and "Exchange hashpartitioning(k" not in kept.split("LeftAnti")[0]
+    assert table.read().count() == 999
+
+
 def test_hot_rows_expand_in_chunks(spark, monkeypatch):
     from strata.operators import history
 
