@@ -27,13 +27,14 @@ from strata.llm.topk import usable
 
 #: Vectors with at least this cosine are linked.
 COSINE = 0.95
-#: Vectors that the index is fitted on, about; it then holds all of them.
-SAMPLE = 20_000
-#: Vectors of a list on average, lists at most, and vectors of a block.
-LIST, LISTS, BLOCK = 2000, 1024, 2048
+#: Vectors that the index is fitted on, about, or so many for each list if that is more; it then holds all of them.
+SAMPLE, EACH = 20_000, 20
+#: There is a list for each so many roots of the number of vectors; a list is cut into blocks of so many vectors.
+ROOTS, BLOCK = 4, 2048
 SUBSPACES, CODES = 8, 256
 #: A list is searched if its border is within this many standard deviations of where a neighbour at the
-#: threshold lies, seen across the border. In d dimensions one is the distance over the root of d.
+#: threshold lies, seen across the border. One is the distance over the root of the number of dimensions that
+#: the vectors vary in.
 DEVIATIONS = 3.5
 
 
@@ -65,6 +66,7 @@ class Index:
     centres: np.ndarray
     codes: list[np.ndarray]
     parts: list[slice]
+    dimensions: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> Index:
@@ -73,7 +75,9 @@ class Index:
         rest = sample - centres[_nearest(sample, centres)]
         bounds = np.linspace(0, sample.shape[1], min(SUBSPACES, sample.shape[1]) + 1).astype(int).tolist()
         parts = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        return cls(centres, [_centres(rest[:, x], CODES) for x in parts], parts)
+        spread = np.linalg.eigvalsh(rest.T @ rest)
+        varied = float(spread.sum() ** 2 / max((spread**2).sum(), 1e-300))  # as many equal directions vary as much
+        return cls(centres, [_centres(rest[:, x], CODES) for x in parts], parts, max(1.0, varied))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, codes and error of each vector."""
@@ -101,10 +105,12 @@ def _rows(vectors: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(vectors.to_pylist()), np.float64).reshape(-1, width)
 
 
-def duplicate_classes(vectors: DataFrame, cosine: float = COSINE, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def duplicate_classes(vectors: DataFrame, cosine: float = COSINE, id_column: str = "vec_id", vector_column: str = "embedding",
+                      deviations: float = DEVIATIONS) -> DataFrame:
     """One row per vector: id, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors are linked from the given cosine on. ``component_id`` is the smallest id that links reach,
+    Vectors are linked from the given cosine on. ``deviations`` sets how far lists are searched; with infinity no
+    link is missed. ``component_id`` is the smallest id that links reach,
     and ``kept`` marks the vector that has it. Vectors that are missing, zero, or hold a missing or
     non-finite component link with nothing, nor do rows without an id; vectors only meet others of their
     width. Rows that repeat an id count each. Other columns are ignored.
@@ -116,11 +122,7 @@ def duplicate_classes(vectors: DataFrame, cosine: float = COSINE, id_column: str
     sizes = {x.width: x["count"] for x in same.groupBy(width.alias("width")).count().collect()}
     if not sizes:
         return _result(everything.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col("id")}), id_column)
-    # fewer vectors would be a single list, which needs no index
-    large = sorted(x for x, different in sizes.items() if different >= 2 * LIST)
-    parts = [_compared(some, _fitted(some, sizes[x]), x, cosine) for x in large for some in [same.where(width == x)]]
-    if len(large) < len(sizes):
-        parts.append(_compared_whole(same.where(~width.isin(large)), cosine))
+    parts = [_compared(some, _fitted(some, sizes[x]), x, cosine, deviations) for x in sorted(sizes) for some in [same.where(width == x)]]
     links = saved(reduce(DataFrame.union, parts), "vector_links")
     counts = links.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")
     groups = connected_components(links.where("a != b").select("a", "b"))
@@ -134,10 +136,11 @@ def duplicate_classes(vectors: DataFrame, cosine: float = COSINE, id_column: str
 
 def _fitted(same: DataFrame, different: int) -> Index:
     """An index for so many different vectors of one width."""
-    part = min(1.0, SAMPLE / different)
+    lists = max(1, round(different**0.5 / ROOTS))
+    part = min(1.0, max(SAMPLE, EACH * lists) / different)
     sample = same.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < part * 1_000_000).select("vector").toPandas()["vector"]
     sample = np.array(sample.tolist()) if len(sample) else np.array([same.first().vector])
-    return Index.fit(_units(sample), int(np.clip(different // LIST, 1, LISTS)))
+    return Index.fit(_units(sample), lists)
 
 
 def _result(rows: DataFrame, id_column: str) -> DataFrame:
@@ -150,10 +153,10 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors**2).sum(1, keepdims=True))
 
 
-def _compared(same: DataFrame, index: Index, width: int, cosine: float) -> DataFrame:
+def _compared(same: DataFrame, index: Index, width: int, cosine: float, deviations: float) -> DataFrame:
     """For each vector and block, ``links`` to others of the block and one vector ``b`` that it is joined to."""
     lists, distance = len(index.centres), float(np.sqrt(2 - 2 * cosine))
-    border = distance * min(1.0, DEVIATIONS / np.sqrt(width))
+    border = distance * min(1.0, deviations / np.sqrt(index.dimensions))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,21 +215,6 @@ def _compared(same: DataFrame, index: Index, width: int, cosine: float) -> DataF
     return ordered.mapInArrow(compare, "a bigint, b bigint, links bigint")
 
 
-def _compared_whole(same: DataFrame, cosine: float) -> DataFrame:
-    """``_compared`` for widths with few vectors, of which each meets all others of its width."""
-    rows = same.select(F.size("vector").alias("width"), "node", "copies", "vector")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, node, copies, vectors in sorted_groups(batches):
-            units, found = _units(np.stack(vectors)), []
-            for start in range(0, len(units), 512):
-                a, b = np.nonzero(units[start : start + 512] @ units.T >= cosine)
-                found.append(np.stack([a + start, b])[:, a + start < b])
-            yield _summed(*np.concatenate(found, 1), node, copies)
-
-    return rows.repartition("width").sortWithinPartitions("width", "node").mapInArrow(compare, "a bigint, b bigint, links bigint")
-
-
 def _summed(a: np.ndarray, b: np.ndarray, node: np.ndarray, copies: np.ndarray) -> pa.RecordBatch:
     """For each vector that has links, given by their places, their number and one vector that it is joined to."""
     links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))

@@ -1,8 +1,9 @@
 """Exact search for the vectors with the highest inner products, as products of tiles.
 
-Queries and candidates are packed into tiles, each a small matrix in one row. Every tile of queries
-meets every tile of candidates; the task keeps each query's best rows of the tile and merges the tiles
-that it has seen. The tasks' short lists are then merged in two steps.
+Queries and candidates are packed into tiles, each a small matrix in one row. The tiles are dealt over a
+grid: its rows are groups of queries, its columns groups of candidates, and a task multiplies the tiles
+that meet in a cell. It keeps each query's best rows of a tile and merges the tiles that it has seen. The
+tasks' short lists are then merged in two steps.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 K = 10
-#: Rows of a tile.
-TILE = 2048
+#: Rows of a tile, and tiles of queries or candidates that a cell of the grid has on average.
+TILE, CELL = 2048, 4
 #: Components are scaled by this number and rounded down.
 SCALE = 1024
 #: Whole numbers up to here are exact in double precision.
@@ -59,8 +60,7 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = K, id_colum
     a missing or non-finite component, take no part; vectors only meet others of their width. Rows that
     repeat an id count each. A score outside the range of long stands as the nearest long.
     """
-    left, right = (_tiles(usable(x, id_column, vector_column)) for x in (queries, candidates))
-    pairs = left.crossJoin(right.toDF("width2", "ids2", "values2")).where("width = width2").drop("width2")
+    pairs = _paired(*(usable(x, id_column, vector_column) for x in (queries, candidates)))
     best = pairs.mapInArrow(lambda batches: _best(batches, k), "query_id bigint, vec_id bigint, score bigint")
     order = [F.desc("score"), F.asc("vec_id")]
     lists = best.withColumn("list", F.pmod(F.xxhash64("vec_id"), F.lit(_LISTS)))
@@ -69,6 +69,17 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = K, id_colum
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _paired(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every tile of queries beside every tile of candidates of its width, spread over the cells of a grid."""
+    rows, columns = (max(1, -(-x.count() // (CELL * TILE))) for x in (queries, candidates))
+    dealt = lambda count: F.pmod(F.xxhash64("ids"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    left = _tiles(queries).select("*", dealt(rows).alias("row"), every(columns).alias("column"))
+    right = _tiles(candidates).select("*", dealt(columns).alias("column"), every(rows).alias("row"))
+    right = right.withColumnsRenamed({"ids": "ids2", "values": "values2"})
+    return left.join(right, ["width", "row", "column"]).select("width", "ids", "values", "ids2", "values2")
+
+
 def _best(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """The ``k`` best candidates of each query over all pairs of tiles that the task sees."""
     held: list[np.ndarray] = []

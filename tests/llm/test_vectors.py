@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import embedding_dedup, topk
 
@@ -32,9 +33,19 @@ def classes(vectors, start=0):
     return [(start + k, int(linked[k].sum()) - 1, start + int(lowest[k]), bool(lowest[k] == k)) for k in range(len(units))]
 
 
-def test_top_products_equal_all_products(spark):
+@pytest.mark.parametrize("tile", [topk.TILE, 5])
+def test_top_products_equal_all_products(spark, monkeypatch, tile):
+    monkeypatch.setattr(topk, "TILE", tile)
     vectors = near_copies(1)
     table = spark.createDataFrame(rows_of(vectors), SCHEMA)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # a small table would go to one task
+    before = {x: spark.conf.get(x) for x in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    pairs = topk._paired(*[topk.usable(table, "vec_id", "embedding")] * 2).select(F.spark_partition_id()).distinct().count()
+    for name, value in before.items():
+        spark.conf.set(name, value)
+    assert (pairs > 1) == (tile == 5)
     found = topk.top_products(table.where("vec_id % 7 = 0"), table, k=5).collect()
     whole = np.floor(1024 * vectors.astype(float)).astype(int)
     expected = []
@@ -56,24 +67,31 @@ def test_top_products_of_odd_rows(spark):
 
 @pytest.mark.parametrize("block", [2048, 5])
 def test_near_duplicates_equal_all_cosines(spark, monkeypatch, block):
-    monkeypatch.setattr(embedding_dedup, "LIST", 30)
+    monkeypatch.setattr(embedding_dedup, "ROOTS", 1)
     monkeypatch.setattr(embedding_dedup, "BLOCK", block)
-    # with every list within reach of a neighbour searched, no link is missed
-    monkeypatch.setattr(embedding_dedup, "DEVIATIONS", 4.0)
     vectors = near_copies(2)
-    found = embedding_dedup.duplicate_classes(spark.createDataFrame(rows_of(vectors), SCHEMA)).collect()
+    found = embedding_dedup.duplicate_classes(spark.createDataFrame(rows_of(vectors), SCHEMA), deviations=np.inf).collect()
     assert sorted(map(tuple, found)) == classes(vectors)
 
 
+def test_few_links_are_missed_where_vectors_vary_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "ROOTS", 1)
+    rng = np.random.default_rng(4)
+    vectors = (rng.normal(size=(4000, 8)) @ rng.normal(size=(8, 128))).astype(np.float32)
+    found = embedding_dedup.duplicate_classes(spark.createDataFrame(rows_of(vectors), SCHEMA)).agg({"n_links": "sum"}).first()[0]
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    links = int((units @ units.T >= 0.95).sum()) - len(units)
+    assert links > 500 and 0.99 * links <= found <= links
+
+
 def test_near_duplicates_of_all_widths(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "LIST", 30)
-    monkeypatch.setattr(embedding_dedup, "DEVIATIONS", 4.0)
+    monkeypatch.setattr(embedding_dedup, "ROOTS", 1)
     rows, expected = [], []
     for seed, groups, width in ((2, 40, 16), (3, 30, 12), (4, 4, 8), (5, 3, 5)):
         vectors = near_copies(seed, groups, width)
         expected += classes(vectors, len(rows))
         rows += [(k, x, 0) for k, (_, x, _) in enumerate(rows_of(vectors), len(rows))]
-    assert sorted(map(tuple, embedding_dedup.duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect())) == expected
+    assert sorted(map(tuple, embedding_dedup.duplicate_classes(spark.createDataFrame(rows, SCHEMA), deviations=np.inf).collect())) == expected
 
 
 def test_near_duplicates_of_odd_rows(spark):
