@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.traffic import vehicle_intensity
 from strata.operators.relational import count_rows, filter_by_parameter, limit_rows
+from strata.plans.surveys import SITE_COLUMNS, site_register
 from strata.plans.layers import clean_roads, clean_traffic
 from strata.schemas import ROAD_FEED_COLUMNS, ROAD_FEED_DDL, TRAFFIC_FEED_COLUMNS, TRAFFIC_FEED_DDL, schema
 from strata.sources.files import load
@@ -104,3 +105,23 @@ def traffic_by_year(spark: SparkSession, data_dir: str, year: int = 2023) -> Dat
 
 
 TRAFFIC_BY_YEAR_SQL = "SELECT * FROM traffic_counts WHERE Year = 2023"
+
+
+def count_point_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register of count points, settled from all hourly counts."""
+    return site_register(load(spark, data_dir, "traffic_counts"))
+
+
+def _most_frequent_sql(column: str) -> str:
+    text = column.endswith("name")
+    value = f"nullif(trim({column}, ' '), '')" if text else f"CASE WHEN NOT isnan({column}) THEN {column} END" if column[:2] in ("La", "Lo", "Li") else column
+    return f"""(SELECT Count_point_id, arg_min(v, (-n, v)) AS {column}, (count(*) > 1)::INT AS differs FROM (
+  SELECT Count_point_id, {value} AS v, count(*) AS n FROM traffic_counts GROUP BY ALL) WHERE v IS NOT NULL GROUP BY Count_point_id) AS t_{column}"""
+
+
+COUNT_POINT_REGISTER_SQL = f"""
+SELECT sites.Count_point_id, {", ".join(SITE_COLUMNS)}, count_rows,
+       {" + ".join(f"coalesce(t_{x}.differs, 0)" for x in SITE_COLUMNS)} AS conflicting_columns
+FROM (SELECT Count_point_id, count(*) AS count_rows FROM traffic_counts WHERE Count_point_id IS NOT NULL GROUP BY 1) AS sites
+{" ".join(f"LEFT JOIN {_most_frequent_sql(x)} ON t_{x}.Count_point_id = sites.Count_point_id" for x in SITE_COLUMNS)}
+"""

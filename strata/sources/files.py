@@ -40,19 +40,6 @@ def scan_csv_untyped(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.options(**EXACT_CSV_OPTIONS, nullValue="\0").csv(path, header=True, inferSchema=False)
 
 
-def scan_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read a Parquet file or folder."""
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.parquet(*paths)
-
-
-def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """Read a catalog table by name, or a Parquet table by path."""
-    if "/" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)
-
-
 def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One ``value`` row per line of every file, line breaks removed."""
     return spark.read.text(path)
@@ -63,12 +50,6 @@ def scan_json(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.option("primitivesAsString", "false").json(path)
 
 
-def query_temp_view(df: DataFrame, view: str, sql: str, **args) -> DataFrame:
-    """Expose ``df`` to SQL as a temporary view and run ``sql`` with bound parameters."""
-    df.createOrReplaceTempView(view)
-    return df.sparkSession.sql(sql, args=args or None)
-
-
 def file_inventory(df: DataFrame) -> DataFrame:
     """One row per data file behind ``df``: its path, byte size and row count.
 

@@ -19,6 +19,7 @@ from strata.operators.tables import (
     update_where,
 )
 from strata.session import new_run_database, new_run_dir
+from strata.sources import sinks
 from strata.sources.sinks import rewrite_dataset, write_parquet
 
 SCHEMA = "k BIGINT, v STRING, n INT"
@@ -122,3 +123,35 @@ def test_typed_insert_quarantines_misfits(spark):
     reasons = sorted(r.reason for r in spark.table(f"{db}.t_rejected").collect())
     assert reasons == ["day is not a YYYY-MM-DD date", "day is not a YYYY-MM-DD date",
                        "n does not fit int", "name longer than 3 characters"]
+
+
+def test_a_rewrite_that_stops_leaves_the_old_or_the_new_rows(spark, monkeypatch):
+    plain = sinks._fs
+    for steps, expected in ((0, [1, 2]), (1, [2]), (2, [2])):
+        folder = f"{new_run_dir(spark, 'stopped')}/rows"
+        spark.createDataFrame([(1,), (2,)], "k INT").write.parquet(folder)
+
+        class Stopping:
+            """A file system that fails after some renames."""
+
+            done = 0
+
+            def __init__(self, fs):
+                self.fs = fs
+
+            def __getattr__(self, name):
+                return getattr(self.fs, name)
+
+            def rename(self, old, new):
+                if Stopping.done == steps:
+                    raise KeyboardInterrupt
+                Stopping.done += 1
+                return self.fs.rename(old, new)
+
+        with monkeypatch.context() as m:
+            m.setattr(sinks, "_fs", lambda spark, path: (lambda fs, p: (Stopping(fs), p))(*plain(spark, path)))
+            try:
+                rewrite_dataset(spark, folder, lambda d: d.where("k = 2"))
+            except KeyboardInterrupt:
+                pass
+        assert sorted(r.k for r in sinks.read_dataset(spark, folder).collect()) == expected
