@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import mixing, secret_scan, url_filter
@@ -28,9 +27,6 @@ def test_mix_of_a_folder_has_its_columns_in_order(spark):
     assert mix.columns[:5] == ["doc_id", "size", "source_size", "target", "taken"]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
-def test_reviews_block_some_hosts_and_allow_others(spark, scale):
-    verdicts = url_filter.page_verdicts(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).where("rule is null")
-    found = {x.verdict: x["count"] for x in verdicts.groupBy("verdict").count().collect()}
-    print(found)
-    assert set(found) <= {"allow", "block"}
+def test_reviews_block_some_hosts_and_allow_others(spark):
+    verdicts = url_filter.page_verdicts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).where("rule is null")
+    assert {x.verdict for x in verdicts.select("verdict").distinct().collect()} == {"allow", "block"}
