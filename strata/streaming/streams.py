@@ -9,8 +9,11 @@ it has not processed yet, so reruns with nothing new add nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +41,29 @@ def stream_csv(spark: SparkSession, path: str, ddl: str, max_files_per_trigger:
     return reader.csv(path)
 
 
+def _after_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of file parts that follow each other, without the first line of parts that start a file."""
+    last = None
+    for batch in batches:
+        part, starts = batch["part"].to_numpy(), batch["starts"].to_numpy(zero_copy_only=False)
+        if len(part):
+            new = np.append(part[0] != last, part[1:] != part[:-1])
+            last = part[-1]
+            yield batch.select(["value"]).filter(pa.array(~(new & starts)))
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as they land in ``path``, from line 2 on, as ``value``.
+
+    Line 1 goes whatever it holds, also nothing. Spark's CSV header option would skip the first line
+    that is not blank instead. Lines of a file part reach a task in order, which tells line 1.
+    """
+    start = F.col("_metadata.file_block_start")
+    lines = spark.readStream.options(**ANY_AGE).text(path)
+    lines = lines.select("value", F.xxhash64("_metadata.file_path", start).alias("part"), (start == 0).alias("starts"))
+    return lines.mapInArrow(_after_first_lines, "value string")
+
+
 def stream_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table's existing rows, then its appends, as a stream."""
     return spark.readStream.options(**ANY_AGE).table(name)
@@ -91,21 +117,32 @@ def stream_complete(df: DataFrame, table: str, folder: str, checkpoint: str, tri
     and the attempt, then the table is pointed at it. Readers never see a partial or empty
     result, also while a micro-batch is replayed.
     """
-    spark = df.sparkSession
+    w = _writer(df, checkpoint, trigger, interval, query_name)
+    return w.outputMode("complete").foreachBatch(lambda result, batch_id: publish(result, table, folder, batch_id)).start()
+
 
+def publish(result: DataFrame, table: str, folder: str, batch_id: int) -> None:
+    """Write ``result`` to a new folder below ``folder``, then point ``table`` at it."""
+    spark = result.sparkSession
     quoted = ".".join(f"`{part}`" for part in table.split("."))
+    target = f"{folder.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    result.write.parquet(target)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{target}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{target}'")
 
-    def publish(result: DataFrame, batch_id: int) -> None:
-        target = f"{folder.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        result.write.parquet(target)
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{target}'")
-            spark.catalog.refreshTable(table)
-        else:
-            spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{target}'")
 
-    w = _writer(df, checkpoint, trigger, interval, query_name)
-    return w.outputMode("complete").foreachBatch(publish).start()
+def stream_batches(df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything available to ``process``, micro-batch by micro-batch, and wait for the end.
+
+    After a failure the last micro-batch may be handed over again, with the same rows and number.
+    """
+    q = _writer(df, checkpoint, AVAILABLE_NOW, "", None).foreachBatch(process).start()
+    q.awaitTermination()
+    if q.exception():
+        raise q.exception()
 
 
 def stream_dedup(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

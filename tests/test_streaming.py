@@ -59,6 +59,20 @@ def test_country_append_restart_and_rerun(spark):
     assert Counter(tuple(r) for r in spark.read.parquet(f.path).collect()) == EXPECTED_APPEND
 
 
+def test_only_line_1_of_a_file_is_skipped(spark):
+    f = Folders(spark, "lines")
+    texts = ["\nAlba,1\nBree,2\n", "   \nAlba,3\n", "x\n\n  \nCato,4", "", "\n", "Alba,5\n" + "Dov,6\n" * 20_000]
+    for k, text in enumerate(texts):
+        write_file(local(f.landing), f"c{k}.csv", text, 1_600_000_000 + k)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        C.append_countries(spark, f.landing, f.table, f.path, f.checkpoint)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = Counter(tuple(r) for r in spark.read.parquet(f.path).collect())
+    assert found == Counter([("Alba", 1), ("Bree", 2), ("Alba", 3), ("  ", None), ("Cato", 4)]) + Counter({("Dov", 6): 20_000})
+
+
 def test_country_interval_trigger(spark):
     f = Folders(spark, "interval")
     for name, text, mtime in COUNTRY_FILES:
