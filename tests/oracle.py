@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 # Tables of the data folder that reference queries may name.
-TABLES = ["traffic_counts", "road_stats", "country_lines", "employment", "employment_changes", "url_reviews"]
+TABLES = ["traffic_counts", "road_stats", "country_lines", "employment", "employment_changes", "url_reviews", "traffic_revisions"]
 
 
 def data_dir(scale: str = "sf0.001") -> str:
