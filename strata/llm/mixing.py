@@ -6,8 +6,9 @@ random from one to the other until one of them has a whole number of copies. Wha
 the other gets, so the source's total stays as it was, while each document's expected copies stay fair.
 
 Documents meet in blocks of bounded size; each block leaves at most one fraction, and these meet in
-further levels until one is left for each source. That one is rounded to the nearer whole number, so
-a source misses its target by at most half of one document.
+further levels until one is left for each source. That one is rounded to the nearer whole number. It
+may be long, so documents of its last block, largest first, gain or lose a copy where that brings the
+source nearer to its target.
 """
 
 from __future__ import annotations
@@ -82,9 +83,22 @@ def _settle(block: pa.Table) -> pa.Table:
         part[low] = 0.0 if emptied else part[low] - words / size[low]
         part[high] = 1.0 if filled else part[high] + words / size[high]
         open_row = next((x for x in (a, b) if 0.0 < part[x] < 1.0), -1)
+    if open_row >= 0 and block["blocks"][0].as_py() == 1:
+        _round_last(part, size, open_row)
     return block.set_column(block.schema.get_field_index("part"), "part", pa.array(part))
 
 
+def _round_last(part: np.ndarray, size: np.ndarray, last: int) -> None:
+    """Round the last open document of a source, and let others make up for the words this adds or takes."""
+    over = (np.round(part[last]) - part[last]) * size[last]
+    part[last] = np.round(part[last])
+    for row in np.flatnonzero(size < 2 * abs(over)):
+        change = size[row] * (1 - 2 * part[row])
+        if row != last and abs(over + change) < abs(over):
+            part[row] = 1 - part[row]
+            over += change
+
+
 def mixed_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST, id_column: str = "doc_id",
                  text_column: str = "text", source_column: str = "source") -> DataFrame:
     """How often the mix takes each row of ``docs``.

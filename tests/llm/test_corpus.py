@@ -106,3 +106,10 @@ def test_reputation_is_shrunk_to_the_level_above(spark):
     assert all(x.low <= x.rate <= x.high for x in found.values())
     level = url_filter._levels(F.lit("a.b.two.co.uk:80"))
     assert tuple(spark.range(1).select(level["domain"], level["suffix"]).first()) == ("two.co.uk", "co.uk")
+
+
+def test_short_documents_make_up_for_the_last_long_one(spark):
+    docs = [(k, "a", "w " * n) for k, n in enumerate([900, 700, *range(1, 40)])] + [(k, "b", "w " * 50) for k in range(100, 150)]
+    for x in mixing.mixed_copies(spark.createDataFrame(docs, "doc_id long, source string, text string")).groupBy("source").agg(
+            {"taken": "sum", "target": "max"}).collect():
+        assert abs(x["sum(taken)"] - x["max(target)"]) <= {"a": 5, "b": 25}[x["source"]]
