@@ -131,9 +131,11 @@ def replace_table(df: DataFrame, name: str, keep_schema: bool = True) -> str:
     """Write ``df`` to a fresh folder, then point table ``name`` at it.
 
     ``df`` may read the table itself: its current files are never touched.
-    Returns the new folder.
+    Returns the new folder. Partitioned tables are refused: their partitions have folders of their own.
     """
     spark = df.sparkSession
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise SchemaMismatch(f"table {name} is partitioned; change its partitions instead")
     folder = _fresh_folder(spark, name, None)
     if keep_schema:
         target = spark.table(name).schema

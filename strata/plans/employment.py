@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.changes import normalized_action, upsert_source
+from strata.operators.partitions import delete_from_partitions, save_partitioned, update_partitions
 from strata.operators.relational import rename_column
 from strata.operators.tables import (
     SchemaMismatch,
@@ -138,6 +139,24 @@ def employment_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
 EMPLOYMENT_DELETE_WHERE_SQL = "SELECT * FROM employment WHERE dense_rank IS DISTINCT FROM 2"
 
 
+def partitioned_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employment partitioned by education and gender: PhD rows move to 'Finance', and women's rows of rank 2 go.
+
+    Only the partitions that hold such rows are written anew.
+    """
+    name = f"{new_run_database(spark, 'partitioned')[0]}.employment"
+    save_partitioned(load(spark, data_dir, "employment"), name, ["Education_Level", "Gender"])
+    update_partitions(spark, name, "Education_Level = 'PhD'", {"Industry": F.lit("Finance")})
+    delete_from_partitions(spark, name, "Gender = 'Female' AND dense_rank = 2")
+    return spark.table(name).select(*EMPLOYMENT_COLUMNS)
+
+
+PARTITIONED_TABLE_CHANGES_SQL = f"""
+SELECT {EMPLOYMENT_COLUMN_LIST} FROM ({EMPLOYMENT_UPDATE_WHERE_SQL})
+WHERE (Gender = 'Female' AND dense_rank = 2) IS NOT TRUE
+"""
+
+
 def _batch_upserts(spark: SparkSession, data_dir: str, batch: int) -> DataFrame:
     changes = load(spark, data_dir, "employment_changes")
     return changes.where((F.col("batch_no") == batch) & (normalized_action() == "upsert"))

@@ -16,6 +16,7 @@ CASES = [
     (employment.employment_typed_insert, employment.EMPLOYMENT_TYPED_INSERT_SQL),
     (employment.employment_update_where, employment.EMPLOYMENT_UPDATE_WHERE_SQL),
     (employment.employment_delete_where, employment.EMPLOYMENT_DELETE_WHERE_SQL),
+    (employment.partitioned_table_changes, employment.PARTITIONED_TABLE_CHANGES_SQL),
     (employment.employment_merge_upsert, employment.EMPLOYMENT_MERGE_UPSERT_SQL),
     (employment.merge_with_schema_evolution, employment.MERGE_WITH_SCHEMA_EVOLUTION_SQL),
     (employment.append_reject_extra_columns, employment.APPEND_REJECTED_SQL),
