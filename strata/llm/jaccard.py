@@ -193,12 +193,13 @@ def _followed(choice: DataFrame, of: str, to: str) -> DataFrame:
 
 def _grouped(shared: DataFrame) -> DataFrame:
     """The rows of ``shared`` with a group for each set; similar sets are nearly always in one group."""
-    first = _followed(_most_frequent(shared, "node", "centre"), "node", "centre").withColumnRenamed("centre", "group")
+    first = saved(_followed(_most_frequent(shared, "node", "centre"), "node", "centre").withColumnRenamed("centre", "group"), "first_groups")
     rows = shared.select("shingle", "node", "size").join(first, "node")
     among = rows.select("shingle", "group").distinct()
     lowest = among.groupBy("shingle").agg(F.min("group").alias("lower"), F.count("*").alias("n")).where("n > 1")
     ties = among.join(lowest, "shingle").where("group > lower")
-    merged = _followed(_most_frequent(ties, "group", "lower", TIED), "group", "lower")
+    # written first, so that the join below is free to split a group that holds many of the rows
+    merged = saved(_followed(_most_frequent(ties, "group", "lower", TIED), "group", "lower"), "merged_groups")
     return rows.join(merged, "group", "left").select(
         "shingle", "node", "size", F.coalesce("lower", "group").alias("group")
     )
@@ -210,6 +211,7 @@ def _candidates(grouped: DataFrame, percent: int) -> DataFrame:
     cuts = sets.groupBy("group").agg(F.count("*").alias("n"), F.sum("size").alias("all")).where("n > 1").select(
         "group", F.greatest(F.ceil(F.col("n") / BLOCK_ROWS), F.ceil(F.col("all") / BLOCK_SHINGLES)).cast("int").alias("cuts")
     )
+    cuts = saved(cuts, "group_cuts")
     own = F.pmod(F.xxhash64("node"), "cuts").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
     inside = (

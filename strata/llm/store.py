@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -29,13 +30,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def merged_array(
     df: DataFrame, collect: Callable[[Iterable[pa.RecordBatch]], np.ndarray], merge: np.ufunc, empty: np.ndarray
 ) -> np.ndarray:
-    """One array of a fixed size from all rows: each task makes its own and a tree of tasks merges them."""
+    """One array of a fixed size from all rows: each task makes its own and a tree of tasks merges them.
+
+    The tree is as deep as it takes for no more than a few arrays to reach the driver, however many tasks there are.
+    """
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"part": pa.array([collect(batches).tobytes()], pa.binary())})
 
     parts = df.mapInArrow(make, "part binary").rdd.map(lambda row: np.frombuffer(row.part, empty.dtype))
-    return parts.treeAggregate(empty, merge, merge)
+    count = parts.getNumPartitions()
+    return parts.treeReduce(merge, depth=max(2, math.ceil(math.log(count, 4)))) if count else empty
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: int = 1) -> Iterator[list[np.ndarray]]:
