@@ -4,9 +4,9 @@ versions, and four policies for new columns (add, rescue, fail, ignore).
 Columns bind by header name, not position: each file's header (trimmed, ignoring case) says
 which field holds which column, so reordered or re-spelled headers still load correctly.
 
-Plan. The landing folder is streamed as a list of files; their content is not part of the
-stream. A scan for first lines gives each file's header, and files with the same header are
-read together by Spark's CSV reader, which splits large files over tasks. Only a path, a time
+Plan. The landing folder is streamed as lines of text, from which one aggregate takes each
+file's header. Files with the same header are then read together by Spark's CSV reader, which
+splits large files over tasks. Only a path, a time
 and a header per file reach the driver. Type inference is one aggregate over all groups.
 
 Streaming. With ``availableNow``, each micro-batch is written to its own ``ingest_batch=<id>``
@@ -32,7 +32,7 @@ from pyspark.sql.types import StructField, StructType
 from strata.schemas import sql_type
 from strata.sources.files import EXACT_CSV_OPTIONS
 from strata.sources.records import read_records, write_record
-from strata.streaming.streams import ANY_AGE
+from strata.streaming.streams import ANY_AGE, list_in_few_tasks
 
 INT_RE = r"^-?[0-9]+$"
 DOUBLE_RE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -41,8 +41,6 @@ HINT_TYPES = {"int": "int", "integer": "int", "long": "bigint", "bigint": "bigin
               "double": "double", "string": "string"}
 BATCH_COLUMN = "ingest_batch"
 RESCUED = "_rescued_data"
-# What the file list is streamed from; the content column is never read.
-FILE_LIST = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 ADD_NEW_COLUMNS, RESCUE, FAIL_ON_NEW_COLUMNS, NONE = "addNewColumns", "rescue", "failOnNewColumns", "none"
 
@@ -116,16 +114,23 @@ def list_files(df: DataFrame) -> DataFrame:
 
 def landed_files(spark: SparkSession, files: DataFrame) -> list[LandedFile]:
     """The files of a file list with their headers, in landing order; empty files are left out."""
-    order = {r.file: i for i, r in enumerate(sorted(files.collect(), key=lambda r: (r.landed, r.file)))}
-    if not order:
-        return []
-    lines = spark.read.text([unquote(f) for f in order]).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value")
+    paths = [unquote(r.file) for r in files.collect()]
+    return read_headers(file_lines(spark.read.text(paths))) if paths else []
+
+
+def file_lines(text: DataFrame) -> DataFrame:
+    """The lines of text files with their file, its landing time and the place of their file part."""
+    return text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("landed"),
+                       F.col("_metadata.file_block_start").alias("at"), "value")
+
+
+def read_headers(lines: DataFrame) -> list[LandedFile]:
+    """The files behind ``lines`` with their headers, in landing order; empty files are left out."""
     # a file's first block is read in order by one task, so the first row that is found is line 1
     header = F.first(F.when(F.col("at") == 0, F.col("value")), ignorenulls=True)
     commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
-    found = lines.groupBy("file").agg(header.alias("header"), (F.max(commas) + 1).alias("most")).collect()
-    return [LandedFile(unquote(r.file), tuple(next(csv.reader([r.header]), ())), r.most) for r in sorted(found, key=lambda r: order[r.file])]
+    found = lines.groupBy("landed", "file").agg(header.alias("header"), (F.max(commas) + 1).alias("most")).collect()
+    return [LandedFile(unquote(r.file), tuple(next(csv.reader([r.header]), ())), r.most) for r in sorted(found, key=lambda r: (r.landed, r.file))]
 
 
 def new_names(header: tuple[str, ...], known: set[str]) -> list[str]:
@@ -274,13 +279,14 @@ def ingest(spark: SparkSession, landing: str, schema_location: str, path: str, c
     schema version, ``rescue`` keeps it in ``_rescued_data``, ``failOnNewColumns`` raises
     naming it and writes nothing of that micro-batch, ``none`` drops it.
     """
+    list_in_few_tasks(spark)
     store = SchemaStore(spark, schema_location)
     if store.latest() is None:
         store.add(list(schema) if schema else infer_schema(spark, landed_files(spark, list_files(spark.read.format("binaryFile").load(landing))), hints))
     state: dict = {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files, columns = landed_files(spark, batch), store.latest()
+        files, columns = read_headers(batch), store.latest()
         known = {norm(n) for n, _ in columns}
         if mode == FAIL_ON_NEW_COLUMNS and (new := [(n, f.path) for f in files for n in new_names(f.header, known)]):
             state["new_column"] = new[0][0]
@@ -292,13 +298,13 @@ def ingest(spark: SparkSession, landing: str, schema_location: str, path: str, c
         rows = reduce(DataFrame.union, [typed(g, columns, mode == RESCUE) for g in read_groups(spark, files)] or [empty])
         rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
-    reader = spark.readStream.format("binaryFile").schema(FILE_LIST).options(**ANY_AGE)
+    reader = spark.readStream.options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     while True:  # each restart follows a new schema version, so files with finitely many columns end it
         state.clear()
         q = (
-            list_files(reader.load(landing)).writeStream
+            file_lines(reader.text(landing)).writeStream
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .foreachBatch(process)

@@ -123,6 +123,19 @@ def test_a_large_file_is_read_by_several_tasks(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_headers_come_from_the_streamed_lines(spark):
+    """Parts of a large file reach several tasks; only the first part holds the header."""
+    r = Run(spark, "headers")
+    r.land([("b.csv", "Country,Citizens\n" + "Alba,1,x\n" * 20_000, 1_600_000_100), ("a, 50%.csv", "Citizens\n", 1_600_000_200), ("c.csv", "", 1_600_000_300)])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        found = I.read_headers(I.file_lines(spark.read.text(r.landing)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(f.path.rsplit("/", 1)[1], f.header, f.most_fields) for f in found] == [("b.csv", ("Country", "Citizens"), 3), ("a, 50%.csv", ("Citizens",), 1)]
+
+
 def test_a_repeated_header_is_a_data_line(spark):
     r = Run(spark, "repeated")
     r.land([("a.csv", "Country,Citizens\nCountry,Citizens\n\nAlba,5\n", 1_600_000_000)])
