@@ -11,7 +11,7 @@ from strata.plans import pipeline as P
 from strata.plans.layers import clean_roads
 from strata.schemas import ROAD_FEED_COLUMNS, ROAD_FILE_HEADER, TRAFFIC_FEED_COLUMNS
 from strata.session import new_run_dir
-from strata.streaming.streams import INTERVAL
+from strata.streaming.streams import INTERVAL, run_available_now, stream_lines
 
 
 def write_file(folder: str, name: str, text: str, mtime: int) -> None:
@@ -73,6 +73,17 @@ def test_only_line_1_of_a_file_is_skipped(spark):
     assert found == Counter([("Alba", 1), ("Bree", 2), ("Alba", 3), ("  ", None), ("Cato", 4)]) + Counter({("Dov", 6): 20_000})
 
 
+def test_many_files_are_checked_in_few_tasks(spark):
+    root, cores = new_run_dir(spark, "many"), spark.sparkContext.defaultParallelism
+    for i in range(8 * cores + 40):
+        write_file(local(f"{root}/in"), f"{i}.csv", "Country,Citizens\nAlba,5\n", 1_600_000_000 + i)
+    query = run_available_now(stream_lines(spark, f"{root}/in"), f"many_{root[-12:]}", f"{root}/out", f"{root}/checkpoint")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages) <= 4 * cores
+    assert spark.read.parquet(f"{root}/out").count() == 8 * cores + 40
+
+
 def test_country_interval_trigger(spark):
     f = Folders(spark, "interval")
     for name, text, mtime in COUNTRY_FILES:
