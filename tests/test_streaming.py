@@ -81,7 +81,9 @@ def test_many_files_are_checked_in_few_tasks(spark):
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
     assert 0 < max(s.numTasks for s in stages) <= 4 * cores
-    assert spark.read.parquet(f"{root}/out").count() == 8 * cores + 40
+    written = spark.read.parquet(f"{root}/out")
+    assert written.count() == 8 * cores + 40
+    assert all(".zstd." in name for name in written.inputFiles())
 
 
 def test_country_interval_trigger(spark):
